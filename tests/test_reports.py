@@ -1,0 +1,27 @@
+import pytest
+
+from fieldhouse import jobs
+from fieldhouse.plans import reference_sql
+from tests.compare import assert_same, duck
+
+# Reports whose row order is part of the result; for the others only the rows count.
+ORDERED = {"player_trend", "position_weekly_average", "player_vs_position_trend", "player_directory",
+           "injuries_by_status", "injuries_by_team", "top_projections", "top_performers",
+           "season_top_performers"}
+
+REPORTS = ["top_performers", "season_top_performers", "player_trend", "position_weekly_average",
+           "position_weekly_averages", "player_vs_position_trend", "team_performance", "team_position_value",
+           "approx_team_player_counts", "player_directory", "find_player", "projection_listing",
+           "projection_comparison", "top_projections", "top_projections_by_position", "injury_report",
+           "injuries_by_status", "injuries_by_position", "injuries_by_team"]
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_reference_sql(spark, sf001, con, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same(df, con, reference_sql(name), ordered=name in ORDERED)
