@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldhouse.plans import reports
+from fieldhouse.plans import analytics, feeds, players, reports, scoring, warehouse
 from fieldhouse.sources.tables import read_table
 
 
@@ -132,3 +132,188 @@ def injuries_by_position(spark: SparkSession, root: str) -> DataFrame:
 def injuries_by_team(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.injuries_by_team(t.injuries, t.players, t.teams)
+
+
+# --- feeds ------------------------------------------------------------------
+
+def decode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.decode_envelopes(Tables(spark, root).feed_messages)
+
+
+def _decoded(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.decode_envelopes(Tables(spark, root).feed_messages)
+
+
+def feed_message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    entries = feeds.resolved_injury_entries(feeds.decode_envelopes(t.feed_messages), t.players)
+    return (feeds.message_rejects(t.feed_messages)
+            .unionByName(feeds.unknown_player_rejects(t.feed_messages, entries)))
+
+
+def espn_player_pages(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.espn_player_pages(_decoded(spark, root))
+
+
+def espn_league_teams(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.espn_league_teams(_decoded(spark, root))
+
+
+def league_documents(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.league_documents(_decoded(spark, root))
+
+
+def nfl_stat_documents(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.nfl_stat_documents(_decoded(spark, root))
+
+
+def sleeper_player_map(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.sleeper_player_map(_decoded(spark, root))
+
+
+def sleeper_injury_entries(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.sleeper_injury_entries(_decoded(spark, root), Tables(spark, root).players)
+
+
+def pfr_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.pfr_season_stats(_decoded(spark, root))
+
+
+def pfr_gamelogs(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.pfr_gamelogs(_decoded(spark, root))
+
+
+def encode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.encode_envelopes(Tables(spark, root).feed_messages)
+
+
+def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league: str = "0") -> DataFrame:
+    return feeds.land_raw_payloads(_decoded(spark, root), year, league)
+
+
+def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_message_counts(Tables(spark, root).feed_messages)
+
+
+def approx_daily_injured_players(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.approx_daily_injured_players(sleeper_injury_entries(spark, root))
+
+
+# --- players ----------------------------------------------------------------
+
+def unify_player_feeds(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    return players.unify_players(Tables(spark, root).raw_zone_lines, as_of)
+
+
+def position_counts(spark: SparkSession, root: str) -> DataFrame:
+    return players.position_counts(unify_player_feeds(spark, root))
+
+
+def multi_source_players(spark: SparkSession, root: str) -> DataFrame:
+    return players.multi_source_players(unify_player_feeds(spark, root))
+
+
+def player_source_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    return players.player_source_crosswalk(unify_player_feeds(spark, root))
+
+
+# --- warehouse loads --------------------------------------------------------
+
+def upsert_players(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.upsert_players(t.players, t.raw_zone_lines, as_of)
+
+
+def ensure_teams(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.ensure_teams(t.teams, t.unified_games, as_of)
+
+
+def resolve_game_teams(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.resolve_game_teams(t.unified_games, t.teams)
+
+
+def match_incoming_games(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.match_incoming_games(warehouse.resolve_game_teams(t.unified_games, t.teams), t.games)
+
+
+def upsert_games(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.upsert_games(t.games, warehouse.resolve_game_teams(t.unified_games, t.teams), as_of)
+
+
+def upsert_player_stats(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.upsert_player_stats(t.player_stats, t.stat_lines, as_of)
+
+
+def upsert_projections(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, season: int = 2025,
+                       start_week: int = 10, n: int = 3, scoring_format: str = "Half PPR") -> DataFrame:
+    t = Tables(spark, root)
+    built = scoring.build_projections(t.stat_lines, t.players, season, start_week, n, scoring_format)
+    return warehouse.upsert_projections(t.projections, built, as_of)
+
+
+def upsert_injuries(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, root)
+    reports = feeds.resolved_injury_entries(feeds.decode_envelopes(t.feed_messages), t.players)
+    return warehouse.upsert_injuries(t.injuries, reports, as_of)
+
+
+def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = ["players", "teams", "games", "player_stats", "projections", "injuries"]
+    return warehouse.constraint_violations({n: getattr(t, n) for n in names})
+
+
+# --- scoring ----------------------------------------------------------------
+
+def score_stat_lines(spark: SparkSession, root: str, scoring_format: str = "Half PPR") -> DataFrame:
+    return scoring.score_stat_lines(Tables(spark, root).stat_lines, scoring_format)
+
+
+def rescore_player_games(spark: SparkSession, root: str, scoring_format: str = "Half PPR") -> DataFrame:
+    t = Tables(spark, root)
+    return scoring.rescore_player_games(t.player_stats, t.players, scoring_format)
+
+
+def build_projections(spark: SparkSession, root: str, season: int = 2025, start_week: int = 10, n: int = 3,
+                      scoring_format: str = "Half PPR") -> DataFrame:
+    t = Tables(spark, root)
+    return scoring.build_projections(t.stat_lines, t.players, season, start_week, n, scoring_format)
+
+
+# --- analytics --------------------------------------------------------------
+
+def weekly_player_points(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_player_points(Tables(spark, root).player_stats)
+
+
+def weekly_position_ranks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.weekly_position_ranks(t.player_stats, t.players)
+
+
+def weekly_consensus_projections(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.weekly_consensus_projections(Tables(spark, root).projections)
+
+
+def projection_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.projection_vs_actual(t.projections, t.player_stats)
+
+
+def projection_source_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.projection_source_accuracy(projection_vs_actual(spark, root))
+
+
+def player_injury_history(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.player_injury_history(t.injuries, t.players)
+
+
+def injured_player_projections(spark: SparkSession, root: str, season: int = 2025, week: int = 5) -> DataFrame:
+    t = Tables(spark, root)
+    return analytics.injured_player_projections(t.injuries, t.projections, t.players, season, week)
