@@ -9,11 +9,16 @@ write (snapshots, raw-zone objects, stream checkpoints) write under
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldhouse.plans import analytics, feeds, players, reports, scoring, warehouse
+from fieldhouse import schemas
+from fieldhouse.plans import analytics, daily, feeds, players, reports, scoring, warehouse
+from fieldhouse.session import fresh_dir, work_root
 from fieldhouse.sources.tables import read_table
+from fieldhouse.streaming import consumers
+from fieldhouse.streaming.sinks import read_message_files, read_sink, start_epoch_sink
 
 
 class Tables:
@@ -317,3 +322,51 @@ def player_injury_history(spark: SparkSession, root: str) -> DataFrame:
 def injured_player_projections(spark: SparkSession, root: str, season: int = 2025, week: int = 5) -> DataFrame:
     t = Tables(spark, root)
     return analytics.injured_player_projections(t.injuries, t.projections, t.players, season, week)
+
+
+# --- daily batch ------------------------------------------------------------
+
+def daily_warehouse_load(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         warehouse_root: str | None = None) -> DataFrame:
+    """Run the daily batch over the inputs in ``root``; the warehouse defaults to a new folder under the work root."""
+    target = warehouse_root or fresh_dir(spark, "warehouse")
+    return daily.daily_warehouse_load(spark, root, target, as_of)
+
+
+# --- streams ----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Output and checkpoint folders of one consumer over one message folder; a rerun resumes from them."""
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    base = f"{work_root(spark)}/streams/{name}/{tag}"
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def _consume(spark: SparkSession, root: str, name: str, outputs, table: str):
+    out, checkpoint = _stream_dirs(spark, name, root)
+    query = start_epoch_sink(read_message_files(spark, root), outputs, out, checkpoint, available_now=True)
+    query.awaitTermination()
+    empty = outputs(spark.createDataFrame([], schemas.FEED_MESSAGES))[table].schema
+    return read_sink(spark, out, table, empty), out
+
+
+def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Consume the injury topic to the end of what has landed, then return the folded injuries table."""
+    t = Tables(spark, root)
+    _, out = _consume(spark, root, "injury_upsert", consumers.injury_batch_outputs(t.players), "outcomes")
+    return consumers.injuries_after_stream(spark, t.injuries, out, as_of)
+
+
+def stream_player_stat_messages(spark: SparkSession, root: str) -> DataFrame:
+    routed, _ = _consume(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed")
+    return routed.dropDuplicates(["kafka_partition", "kafka_offset"])
+
+
+def stream_game_events(spark: SparkSession, root: str) -> DataFrame:
+    events, _ = _consume(spark, root, "game_events", consumers.game_event_batch_outputs, "events")
+    return events.dropDuplicates(["kafka_partition", "kafka_offset"])
+
+
+def stream_fantasy_transactions(spark: SparkSession, root: str) -> DataFrame:
+    rows, _ = _consume(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions")
+    return rows.dropDuplicates(["kafka_partition", "kafka_offset"])

@@ -55,30 +55,12 @@ def read_processed(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("recursiveFileLookup", "true").parquet(path))
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a complete Parquet snapshot at ``path``, replacing what was there.
-
-    Callers pass a new folder for tables that are being read by the same plan,
-    so a snapshot is never overwritten while it is an input.
-    """
-    writer = df.write.mode("overwrite")
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as Parquet at ``path``, which must not exist yet (nothing is ever replaced)."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
-def create_warehouse(spark: SparkSession, root: str) -> list[str]:
-    """Create each of the nine warehouse tables that is missing under ``root`` as an empty typed dataset.
-
-    Existing tables are left as they are. Returns the names of the tables created.
-    """
-    created = []
-    for name, schema in schemas.WAREHOUSE.items():
-        path = table_path(root, name)
-        if path_exists(spark, path):
-            continue
-        empty = spark.createDataFrame([], schema)
-        write_snapshot(empty, path, schemas.PARTITION_COLUMNS.get(name))
-        created.append(name)
-    return created

@@ -14,17 +14,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.plans import feeds
 from fieldhouse.plans.warehouse import INJURY_ORDER, apply_injury_outcomes
 from fieldhouse.streaming.sinks import read_sink, start_epoch_sink
 
-OUTCOME_SCHEMA = ("player_id bigint, report_date date, "
-                  "first struct<injury_type:string,body_part:string,practice_status:string,game_status:string,"
-                  "notes:string,message_ts:timestamp,kafka_partition:int,kafka_offset:bigint,topic:string>, "
-                  "last struct<injury_type:string,body_part:string,practice_status:string,game_status:string,"
-                  "notes:string,message_ts:timestamp,kafka_partition:int,kafka_offset:bigint,topic:string>")
+_REPORT = T.StructType([T.StructField(n, t) for n, t in [
+    ("injury_type", T.StringType()), ("body_part", T.StringType()), ("practice_status", T.StringType()),
+    ("game_status", T.StringType()), ("notes", T.StringType()), ("message_ts", T.TimestampType()),
+    ("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType()), ("topic", T.StringType())]])
+OUTCOME_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("report_date", T.DateType()),
+                               T.StructField("first", _REPORT), T.StructField("last", _REPORT)])
 
 
 def _rejects(batch: DataFrame, entries: DataFrame | None = None) -> DataFrame:
@@ -63,9 +65,7 @@ def start_injury_stream(messages: DataFrame, players: DataFrame, out: str, check
 
 def injuries_after_stream(spark: SparkSession, target: DataFrame, out: str, as_of: dt.datetime) -> DataFrame:
     """The injuries table after folding every committed epoch of the injury stream into ``target``."""
-    from pyspark.sql import types as T
-    schema = T._parse_datatype_string(OUTCOME_SCHEMA)
-    epochs = read_sink(spark, out, "outcomes", schema)
+    epochs = read_sink(spark, out, "outcomes", OUTCOME_SCHEMA)
     first_order = F.struct(*[F.col(f"first.{c}") for c in INJURY_ORDER])
     last_order = F.struct(*[F.col(f"last.{c}") for c in INJURY_ORDER])
     outcomes = epochs.groupBy("player_id", "report_date").agg(

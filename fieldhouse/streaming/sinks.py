@@ -2,21 +2,22 @@
 
 Each consumer is a ``foreachBatch`` function that turns one micro-batch of
 messages into named DataFrames. The sink writes each of them under
-``<out>/<name>/epoch=<batch_id>`` with overwrite. A batch that is replayed
-after a failure rewrites its own folder, and the checkpoint records which
-input has been committed, so restarts neither lose nor double effects.
-Readers of a sink folder see the union of all committed epochs.
+``<out>/<name>/epoch=<batch_id>/attempt=<uuid>``. A batch replayed after a
+failure finds its completed attempt and writes nothing; an attempt cut short
+leaves no ``_SUCCESS`` marker and is ignored. Readers take one completed
+attempt per epoch, so restarts neither lose nor double effects, and no
+folder is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse import schemas
-from fieldhouse.sources.tables import path_exists
 
 BatchOutputs = Callable[[DataFrame], dict[str, DataFrame]]
 
@@ -52,9 +53,14 @@ def write_kafka_topic(envelopes: DataFrame, bootstrap_servers: str, checkpoint:
 def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run ``outputs`` on every micro-batch and write each result under its epoch folder."""
+    spark = stream.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         for name, df in outputs(batch).items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}/epoch={batch_id}")
+            epoch = f"{out}/{name}/epoch={batch_id}"
+            if _completed_attempts(spark, epoch):
+                continue
+            df.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if processing_time:
@@ -64,9 +70,35 @@ def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpo
     return writer.start()
 
 
+def _listing(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, hpath
+
+
+def _completed_attempts(spark: SparkSession, epoch: str) -> list[str]:
+    fs, hpath = _listing(spark, epoch)
+    if not fs.exists(hpath):
+        return []
+    done = []
+    for status in fs.listStatus(hpath):
+        attempt = status.getPath()
+        if status.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+            done.append(attempt.toString())
+    return sorted(done)
+
+
 def read_sink(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
     """All committed epochs of one sink output (empty with ``schema`` before the first epoch)."""
-    path = f"{out}/{name}"
-    if not path_exists(spark, path):
+    fs, hpath = _listing(spark, f"{out}/{name}")
+    paths = []
+    if fs.exists(hpath):
+        for status in fs.listStatus(hpath):
+            if status.isDirectory():
+                attempts = _completed_attempts(spark, status.getPath().toString())
+                if attempts:
+                    paths.append(attempts[0])
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(*paths)
