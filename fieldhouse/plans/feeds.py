@@ -362,7 +362,7 @@ def unknown_player_rejects(messages: DataFrame, entries: DataFrame) -> DataFrame
     """Injury entries whose provider id resolves to no warehouse player, with the raw message."""
     unknown = entries.where(F.col("player_id").isNull()).select("topic", "kafka_partition", "kafka_offset",
                                                                 "source_id")
-    raw = distinct_messages(messages, ["player-stats", "player-injuries"]).select(
+    raw = distinct_messages(messages, CONSUMED_TOPICS).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
     return (unknown.join(raw, MESSAGE_KEY)
             .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", F.lit("unknown_player").alias("reason"),
