@@ -65,7 +65,7 @@ def player_trend(stats: DataFrame, player_id: int = 7, season: int = 2025) -> Da
     return (rows.groupBy("week")
             .agg(F.sum("fantasy_points").alias("fantasy_points"),
                  sorted_join(stat_label(F.col("stat_type"), F.col("value"))).alias("stats"))
-            .orderBy("week"))
+            .orderBy(F.col("week").asc_nulls_last()))
 
 
 def _weekly_partials(stats: DataFrame, keys: list[str]) -> DataFrame:
@@ -81,7 +81,7 @@ def position_weekly_average(stats: DataFrame, players: DataFrame, position: str
     pos = players.where(F.col("position") == F.lit(position)).select("player_id")
     return (partial.join(pos, "player_id").groupBy("week")
             .agg(_ratio(F.sum("_sum"), F.sum("_n")).alias("avg_fantasy_points"))
-            .orderBy("week"))
+            .orderBy(F.col("week").asc_nulls_last()))
 
 
 def position_weekly_averages(stats: DataFrame, players: DataFrame) -> DataFrame:
@@ -97,7 +97,8 @@ def player_vs_position_trend(stats: DataFrame, players: DataFrame, player_id: in
                              season: int = 2025) -> DataFrame:
     """The player's weekly points beside the weekly per-row average of the player's position.
 
-    A full outer join on week keeps each series' own weeks. The position comes
+    A full outer join on week (null-safe, so a null week is one row) keeps each
+    series' own weeks. The position comes
     from a one-row lookup joined on position, so nothing is collected.
     """
     trend = player_trend(stats, player_id, season).select("week", F.col("fantasy_points").alias("player_points"))
@@ -106,12 +107,15 @@ def player_vs_position_trend(stats: DataFrame, players: DataFrame, player_id: in
     partial = _weekly_partials(for_period(stats, season), ["week"])
     average = (partial.join(peers, "player_id").groupBy("week")
                .agg(_ratio(F.sum("_sum"), F.sum("_n")).alias("position_avg")))
-    joined = trend.withColumn("_in_trend", F.lit(True)).join(average, "week", "full")
+    left = trend.withColumn("_in_trend", F.lit(True))
+    right = average.withColumnRenamed("week", "_avg_week")
+    joined = (left.join(right, left["week"].eqNullSafe(right["_avg_week"]), "full")
+              .withColumn("week", F.coalesce(F.col("week"), F.col("_avg_week"))))
     # The joined result has at most one row per week, so this whole-result
     # window is tiny; an empty player series empties the result.
     present = F.max(F.coalesce(F.col("_in_trend"), F.lit(False))).over(Window.partitionBy(F.lit(1)))
     return (joined.withColumn("_present", present).where("_present")
-            .select("week", "player_points", "position_avg").orderBy("week"))
+            .select("week", "player_points", "position_avg").orderBy(F.col("week").asc_nulls_last()))
 
 
 # --- teams ------------------------------------------------------------------

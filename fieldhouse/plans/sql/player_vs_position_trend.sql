@@ -9,6 +9,6 @@ WITH trend AS (
   GROUP BY s.week
 )
 SELECT coalesce(t.week, a.week) AS week, t.player_points, a.position_avg
-FROM trend t FULL OUTER JOIN average a ON t.week = a.week
+FROM trend t FULL OUTER JOIN average a ON t.week IS NOT DISTINCT FROM a.week
 WHERE EXISTS (SELECT 1 FROM trend)
-ORDER BY week
+ORDER BY week NULLS LAST

@@ -2,4 +2,4 @@
 SELECT s.week, avg(s.fantasy_points) AS avg_fantasy_points
 FROM player_stats s JOIN players p ON s.player_id = p.player_id
 WHERE p.position = 'WR' AND s.season = 2025
-GROUP BY s.week ORDER BY s.week
+GROUP BY s.week ORDER BY s.week NULLS LAST

@@ -4,7 +4,7 @@ WITH kept AS (
     SELECT *, row_number() OVER (PARTITION BY player_id, game_id, stat_type ORDER BY stat_id DESC) AS rn
     FROM player_stats) WHERE rn = 1
 ), games AS (
-  SELECT player_id, game_id, arg_max(season, stat_id) AS season, arg_max(week, stat_id) AS week,
+  SELECT player_id, game_id, arg_max_null(season, stat_id) AS season, arg_max_null(week, stat_id) AS week,
          sum(fantasy_points) AS stored_points,
          max(value) FILTER (WHERE stat_type = 'passing_yards') AS passing_yards,
          max(value) FILTER (WHERE stat_type = 'passing_tds') AS passing_tds,

@@ -28,3 +28,14 @@ def con(sf001):
 def test_job_matches_reference_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, con, reference_sql(name), ordered=name in ORDERED, json_cols=JSON_COLUMNS.get(name, ()))
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql_on_dirty_tables(spark, odd, odd_con, name):
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df, odd_con, reference_sql(name), ordered=name in ORDERED, json_cols=JSON_COLUMNS.get(name, ()))
