@@ -197,26 +197,43 @@ def _violation(df: DataFrame, table: str, kind: str, column: str, row_key: Colum
                      bad.cast("string").alias("bad_value"))
 
 
+def _row_checks(df: DataFrame, table: str) -> DataFrame:
+    """Required-name and text-length violations of one table in a single scan."""
+    key = FIRST_COLUMN[table]
+    checks = []
+    for name, column in REQUIRED:
+        if name == table:
+            checks.append(F.when(F.col(column).isNull(), F.struct(
+                F.lit("not_null").alias("check_kind"), F.lit(column).alias("column_name"),
+                F.lit(None).cast("string").alias("bad_value"))))
+    for column, limit in schemas.TEXT_LIMITS.get(table, {}).items():
+        checks.append(F.when(F.length(column) > limit, F.struct(
+            F.lit("length").alias("check_kind"), F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("bad_value"))))
+    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
+    return (df.select(F.col(key).cast("bigint").alias("row_key"), found.alias("_v"))
+            .where(F.size("_v") > 0)
+            .select(F.lit(table).alias("table_name"), F.inline("_v"), "row_key")
+            .select(*VIOLATION_COLUMNS))
+
+
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking declared primary keys, foreign keys, required names and text lengths; one row per violation."""
+    """Rows breaking declared primary keys, foreign keys, required names and text lengths; one row per violation.
+
+    Each table is scanned once for its row-level checks (required names and
+    text lengths), once for its key counts, and once per foreign key it holds.
+    """
     parts = []
     for name, key in FIRST_COLUMN.items():
         df = tables[name]
         dupes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col(key).isNull() | (F.col("_n") > 1))
         parts.append(_violation(dupes, name, "primary_key", key, F.col(key), F.lit(None)))
+        parts.append(_row_checks(df, name))
     for name, column, parent in FOREIGN_KEYS:
         child = tables[name].where(F.col(column).isNotNull()).select(FIRST_COLUMN[name], column)
         parent_keys = tables[parent].select(F.col(FIRST_COLUMN[parent]).alias(column)).where(F.col(column).isNotNull())
         orphans = child.join(parent_keys, column, "left_anti")
         parts.append(_violation(orphans, name, "foreign_key", column, F.col(FIRST_COLUMN[name]), F.col(column)))
-    for name, column in REQUIRED:
-        missing = tables[name].where(F.col(column).isNull())
-        parts.append(_violation(missing, name, "not_null", column, F.col(FIRST_COLUMN[name]), F.lit(None)))
-    for name, limits in schemas.TEXT_LIMITS.items():
-        df = tables[name]
-        for column, limit in limits.items():
-            long_text = df.where(F.length(column) > limit)
-            parts.append(_violation(long_text, name, "length", column, F.col(FIRST_COLUMN[name]), F.col(column)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
