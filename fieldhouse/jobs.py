@@ -335,10 +335,14 @@ def daily_warehouse_load(spark: SparkSession, root: str, as_of: dt.datetime = DE
 
 # --- streams ----------------------------------------------------------------
 
+# Version of the stream output layout; a new layout never resumes an older checkpoint.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     """Output and checkpoint folders of one consumer over one message folder; a rerun resumes from them."""
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    base = f"{work_root(spark)}/streams/{name}/{tag}"
+    base = f"{work_root(spark)}/streams/{STREAM_LAYOUT}/{name}/{tag}"
     return f"{base}/out", f"{base}/checkpoint"
 
 
@@ -351,9 +355,10 @@ def _consume(spark: SparkSession, root: str, name: str, outputs, table: str):
 
 
 def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Consume the injury topic to the end of what has landed, then return the folded injuries table."""
+    """Consume the injury topic to the end of what has landed, then return the injuries table."""
     t = Tables(spark, root)
-    _, out = _consume(spark, root, "injury_upsert", consumers.injury_batch_outputs(t.players), "outcomes")
+    out, checkpoint = _stream_dirs(spark, "injury_upsert", root)
+    consumers.start_injury_stream(read_message_files(spark, root), t.players, out, checkpoint).awaitTermination()
     return consumers.injuries_after_stream(spark, t.injuries, out, as_of)
 
 

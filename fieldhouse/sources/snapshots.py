@@ -27,15 +27,26 @@ def snapshot_id(as_of: dt.datetime) -> str:
     return f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
-    """Names of the sub-folders of ``path`` starting with ``prefix`` (a metadata listing, no data read)."""
+def _children(spark: SparkSession, path: str, prefix: str, complete: bool = False) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` (a metadata listing, no data read).
+
+    With ``complete``, only folders holding a ``_SUCCESS`` marker count, so a
+    write that was cut short is never read.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)
-                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(prefix)):
+            continue
+        if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        names.append(name)
+    return sorted(names)
 
 
 def write_snapshot(df: DataFrame, warehouse: str, name: str, snap: str,
@@ -44,7 +55,9 @@ def write_snapshot(df: DataFrame, warehouse: str, name: str, snap: str,
     path = f"{warehouse.rstrip('/')}/{name}/snapshot={snap}"
     rows = df
     if partition_by and changed is not None:
-        rows = df.join(F.broadcast(changed.select(*partition_by).distinct()), partition_by, "left_semi")
+        values = changed.select(*[F.col(c).alias(f"_changed_{c}") for c in partition_by]).distinct()
+        cond = [df[c].eqNullSafe(values[f"_changed_{c}"]) for c in partition_by]
+        rows = df.join(values, cond, "left_semi")
     writer = rows.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -53,13 +66,13 @@ def write_snapshot(df: DataFrame, warehouse: str, name: str, snap: str,
 
 
 def has_snapshot(spark: SparkSession, warehouse: str, name: str) -> bool:
-    return bool(_children(spark, f"{warehouse.rstrip('/')}/{name}", "snapshot="))
+    return bool(_children(spark, f"{warehouse.rstrip('/')}/{name}", "snapshot=", complete=True))
 
 
 def read_current(spark: SparkSession, warehouse: str, name: str, partition_col: str | None = None) -> DataFrame:
     """The current state of a snapshot table."""
     base = f"{warehouse.rstrip('/')}/{name}"
-    snaps = _children(spark, base, "snapshot=")
+    snaps = _children(spark, base, "snapshot=", complete=True)
     if not snaps:
         raise FileNotFoundError(f"no snapshot of {name} under {warehouse}")
     if partition_col is None:
@@ -73,7 +86,7 @@ def read_current(spark: SparkSession, warehouse: str, name: str, partition_col:
         by_snap.setdefault(snap, []).append(f"{base}/{snap}/{part}")
     frames = [spark.read.option("basePath", f"{base}/{snap}").parquet(*paths) for snap, paths in sorted(by_snap.items())]
     if not frames:
-        return spark.read.parquet(f"{base}/{snaps[-1]}")
+        raise FileNotFoundError(f"no partition of {name} under {warehouse}")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -11,6 +11,7 @@ output with their reason.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.plans import feeds
 from fieldhouse.plans.warehouse import INJURY_ORDER, apply_injury_outcomes
-from fieldhouse.streaming.sinks import read_sink, start_epoch_sink
+from fieldhouse.sources.snapshots import has_snapshot, read_current, write_snapshot
+from fieldhouse.streaming.sinks import completed_attempts, read_sink, start_epoch_sink
 
 _REPORT = T.StructType([T.StructField(n, t) for n, t in [
     ("injury_type", T.StringType()), ("body_part", T.StringType()), ("practice_status", T.StringType()),
@@ -36,41 +38,85 @@ def _rejects(batch: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     return rejects
 
 
-def injury_batch_outputs(players: DataFrame):
-    """Per micro-batch: the first and last report of each (player, day) in the batch, and the rejects.
+REPORT_FIELDS = ["injury_type", "body_part", "practice_status", "game_status", "notes", *INJURY_ORDER]
+STATE_TABLE = "injury_report_state"
 
-    Keeping the ordering key with each report makes the per-key outcome a
-    min/max that combines across batches in any order, so replays, redelivered
-    copies and batch boundaries do not change the final table.
-    """
-    fields = ["injury_type", "body_part", "practice_status", "game_status", "notes", *INJURY_ORDER]
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        messages = batch.where(F.col("topic") == "player-injuries")
-        decoded = feeds.decode_envelopes(messages, ["player-injuries"])
-        entries = feeds.resolved_injury_entries(decoded, players)
-        order = F.struct(*INJURY_ORDER)
-        outcomes = (entries.where(F.col("player_id").isNotNull()).groupBy("player_id", "report_date")
-                    .agg(F.min_by(F.struct(*fields), order).alias("first"),
-                         F.max_by(F.struct(*fields), order).alias("last")))
-        return {"outcomes": outcomes, "rejects": _rejects(messages, entries)}
+def batch_outcomes(messages: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """First and last report per (player, day) among ``messages``, and the messages to reject."""
+    topic = messages.where(F.col("topic") == "player-injuries")
+    decoded = feeds.decode_envelopes(topic, ["player-injuries"])
+    entries = feeds.resolved_injury_entries(decoded, players)
+    order = F.struct(*INJURY_ORDER)
+    outcomes = (entries.where(F.col("player_id").isNotNull()).groupBy("player_id", "report_date")
+                .agg(F.min_by(F.struct(*REPORT_FIELDS), order).alias("first"),
+                     F.max_by(F.struct(*REPORT_FIELDS), order).alias("last")))
+    return outcomes, _rejects(topic, entries)
+
+
+def fold_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Combine outcome rows of the same (player, day): the earliest first report and the latest last report."""
+    first_order = F.struct(*[F.col(f"first.{c}") for c in INJURY_ORDER])
+    last_order = F.struct(*[F.col(f"last.{c}") for c in INJURY_ORDER])
+    return outcomes.groupBy("player_id", "report_date").agg(
+        F.min_by("first", first_order).alias("first"), F.max_by("last", last_order).alias("last"))
+
 
-    return outputs
+def upsert_injury_state(batch_outcome: DataFrame, state_root: str, snap: str) -> str:
+    """Fold one micro-batch into the stored per-(player, day) report state.
+
+    Only the report dates the batch touches are read and rewritten, as a new
+    snapshot of those date partitions; folding is a min/max, so a replayed
+    batch writes the same state again.
+    """
+    spark = batch_outcome.sparkSession
+    dates = batch_outcome.select("report_date").distinct()
+    if has_snapshot(spark, state_root, STATE_TABLE):
+        current = read_current(spark, state_root, STATE_TABLE, "report_date").select(*OUTCOME_SCHEMA.fieldNames())
+        touched = current.join(dates.withColumnRenamed("report_date", "_d"),
+                               current["report_date"].eqNullSafe(F.col("_d")), "left_semi")
+        merged = fold_outcomes(touched.unionByName(batch_outcome))
+    else:
+        merged = batch_outcome
+    return write_snapshot(merged, state_root, STATE_TABLE, snap, ["report_date"], dates)
 
 
 def start_injury_stream(messages: DataFrame, players: DataFrame, out: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    return start_epoch_sink(messages, injury_batch_outputs(players), out, checkpoint, available_now)
+    """Fold the injury topic into the report state under ``out``; rejects go to ``out/rejects``."""
+    spark = messages.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        outcomes, rejects = batch_outcomes(batch, players)
+        outcomes = outcomes.persist()
+        if not outcomes.isEmpty():
+            upsert_injury_state(outcomes, out, f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+        outcomes.unpersist()
+        epoch = f"{out}/rejects/epoch={batch_id}"
+        if not completed_attempts(spark, epoch):
+            rejects.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def injury_state(spark: SparkSession, out: str) -> DataFrame:
+    """The stored per-(player, day) first and last reports (empty before the first batch)."""
+    if not has_snapshot(spark, out, STATE_TABLE):
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return read_current(spark, out, STATE_TABLE, "report_date").select(*OUTCOME_SCHEMA.fieldNames())
 
 
 def injuries_after_stream(spark: SparkSession, target: DataFrame, out: str, as_of: dt.datetime) -> DataFrame:
-    """The injuries table after folding every committed epoch of the injury stream into ``target``."""
-    epochs = read_sink(spark, out, "outcomes", OUTCOME_SCHEMA)
-    first_order = F.struct(*[F.col(f"first.{c}") for c in INJURY_ORDER])
-    last_order = F.struct(*[F.col(f"last.{c}") for c in INJURY_ORDER])
-    outcomes = epochs.groupBy("player_id", "report_date").agg(
-        F.min_by("first", first_order).alias("first"), F.max_by("last", last_order).alias("last"))
-    return apply_injury_outcomes(target, outcomes, as_of, notes_from="first")
+    """The injuries table: ``target`` with the stream's report state applied.
+
+    Existing rows of a (player, day) take statuses from its last report; a new
+    (player, day) gets one row with type, body part and notes from its first
+    report and statuses from its last.
+    """
+    return apply_injury_outcomes(target, injury_state(spark, out), as_of, notes_from="first")
 
 
 def stats_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
@@ -96,3 +142,13 @@ def transaction_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
 def appended(spark: SparkSession, out: str, name: str, schema, key: list[str]) -> DataFrame:
     """An appended consumer table: every committed epoch, a message redelivered across batches counted once."""
     return read_sink(spark, out, name, schema).dropDuplicates(key)
+
+
+def rejects(spark: SparkSession, out: str) -> DataFrame:
+    """Every committed reject of a consumer, one row per message and provider id."""
+    schema = T.StructType([T.StructField(n, t) for n, t in [
+        ("topic", T.StringType()), ("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType()),
+        ("kafka_ts", T.TimestampType()), ("reason", T.StringType()), ("source_id", T.StringType()),
+        ("value", T.StringType())]])
+    return read_sink(spark, out, "rejects", schema).dropDuplicates(["topic", "kafka_partition", "kafka_offset",
+                                                                    "source_id"])

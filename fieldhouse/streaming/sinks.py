@@ -58,7 +58,7 @@ def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         for name, df in outputs(batch).items():
             epoch = f"{out}/{name}/epoch={batch_id}"
-            if _completed_attempts(spark, epoch):
+            if completed_attempts(spark, epoch):
                 continue
             df.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
 
@@ -77,7 +77,8 @@ def _listing(spark: SparkSession, path: str):
     return fs, hpath
 
 
-def _completed_attempts(spark: SparkSession, epoch: str) -> list[str]:
+def completed_attempts(spark: SparkSession, epoch: str) -> list[str]:
+    """Attempt folders of one epoch that finished writing (hold a ``_SUCCESS`` marker)."""
     fs, hpath = _listing(spark, epoch)
     if not fs.exists(hpath):
         return []
@@ -96,7 +97,7 @@ def read_sink(spark: SparkSession, out: str, name: str, schema) -> DataFrame:
     if fs.exists(hpath):
         for status in fs.listStatus(hpath):
             if status.isDirectory():
-                attempts = _completed_attempts(spark, status.getPath().toString())
+                attempts = completed_attempts(spark, status.getPath().toString())
                 if attempts:
                     paths.append(attempts[0])
     if not paths:
