@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldhouse import schemas
 from fieldhouse.plans import analytics, daily, feeds, players, reports, scoring, warehouse
 from fieldhouse.session import fresh_dir, work_root
+from fieldhouse.sources import raw_zone
+from fieldhouse.sources.snapshots import snapshot_id
 from fieldhouse.sources.tables import read_table
 from fieldhouse.streaming import consumers
 from fieldhouse.streaming.sinks import read_message_files, read_sink, start_epoch_sink
@@ -192,8 +194,14 @@ def encode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return feeds.encode_envelopes(Tables(spark, root).feed_messages)
 
 
-def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league: str = "0") -> DataFrame:
-    return feeds.land_raw_payloads(_decoded(spark, root), year, league)
+def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league: str = "0",
+                      raw_root: str | None = None) -> DataFrame:
+    """The latest payload per raw-zone object; with ``raw_root`` it is also archived there as a new landing."""
+    latest = feeds.land_raw_payloads(_decoded(spark, root), year, league)
+    if raw_root is None:
+        return latest
+    raw_zone.write_objects(latest, raw_root, snapshot_id(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+    return raw_zone.read_objects(spark, raw_root)
 
 
 def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,9 @@ Steps, each a Spark job over whole tables:
 2. unify the providers' raw player records; write the unified snapshot and the
    position-count and multi-source result sets; count unreadable raw lines
 3. players, 4. teams, 5. games, 6. player stats, 7. projections, 8. injuries:
-   merge and write a new snapshot (facts: only the seasons that changed)
+   merge and write a new snapshot (facts: only the seasons that changed);
+   rejected player records, games with unknown team codes and games with a
+   null key part are written beside them
 
 Each step reads the snapshot the previous step wrote, which cuts the lineage
 between steps and lets a failed run restart from the last written table.
@@ -49,13 +51,18 @@ def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root:
     def current(name: str) -> DataFrame:
         return _current(spark, warehouse_root, inputs_root, name)
 
-    def write(step: str, name: str, df: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+    def write(step: str, name: str, before: DataFrame, df: DataFrame, changed: DataFrame | None = None) -> DataFrame:
+        """Write the new state of ``name``; inserted = rows added (merges never remove rows),
+        updated = rows this run matched and restamped."""
         part = schemas.PARTITION_COLUMNS.get(name)
+        old_rows = before.count()
         observed, obs = load_counts(df, as_of, name)
         path = write_snapshot(observed, warehouse_root, name, snap, part,
                               changed if has_snapshot(spark, warehouse_root, name) else None)
         m = obs.get
-        summary.append((step, name, m.get("rows"), m.get("inserted") or 0, m.get("updated") or 0, path))
+        inserted = m.get("rows", 0) - old_rows
+        touched = (m.get("inserted") or 0) + (m.get("updated") or 0)
+        summary.append((step, name, m.get("rows"), inserted, touched - inserted, path))
         return read_current(spark, warehouse_root, name, part[0] if part else None)
 
     # 1. missing tables
@@ -76,17 +83,29 @@ def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root:
         path = write_snapshot(result, warehouse_root, name, snap)
         summary.append(("results", name, spark.read.parquet(path).count(), 0, 0, path))
 
-    # 3-8. loads in dependency order
-    new_players = write("players", "players", warehouse.upsert_players(current("players"), lines, as_of))
-    new_teams = write("teams", "teams", warehouse.ensure_teams(current("teams"), inputs["unified_games"], as_of))
+    def report(step: str, name: str, rows: DataFrame) -> None:
+        path = write_snapshot(rows, warehouse_root, name, snap)
+        summary.append((step, name, spark.read.parquet(path).count(), 0, 0, path))
+
+    # 3-8. loads in dependency order, each with its rejected input rows
+    _, player_rejects = warehouse.incoming_players(lines)
+    report("players", "player_rejects", player_rejects)
+    def load(step: str, name: str, merge, changed: DataFrame | None = None) -> DataFrame:
+        before = current(name)
+        return write(step, name, before, merge(before), changed)
+
+    new_players = load("players", "players", lambda t: warehouse.upsert_players(t, lines, as_of))
+    new_teams = load("teams", "teams", lambda t: warehouse.ensure_teams(t, inputs["unified_games"], as_of))
     resolved = warehouse.resolve_game_teams(inputs["unified_games"], new_teams)
-    write("games", "games", warehouse.upsert_games(current("games"), resolved, as_of))
+    report("games", "unresolved_games", warehouse.unresolved_games(inputs["unified_games"], new_teams))
+    report("games", "game_rejects", warehouse.rejected_games(resolved))
+    load("games", "games", lambda t: warehouse.upsert_games(t, resolved, as_of))
     stat_seasons = inputs["stat_lines"].select("season").where(F.col("season").isNotNull()).distinct()
-    write("player_stats", "player_stats",
-          warehouse.upsert_player_stats(current("player_stats"), inputs["stat_lines"], as_of), stat_seasons)
+    load("player_stats", "player_stats", lambda t: warehouse.upsert_player_stats(t, inputs["stat_lines"], as_of),
+         stat_seasons)
     built = scoring.build_projections(inputs["stat_lines"], new_players, season, start_week)
-    write("projections", "projections", warehouse.upsert_projections(current("projections"), built, as_of),
-          built.select("season").distinct())
+    load("projections", "projections", lambda t: warehouse.upsert_projections(t, built, as_of),
+         built.select("season").distinct())
     reports = feeds.resolved_injury_entries(feeds.decode_envelopes(inputs["feed_messages"]), new_players)
-    write("injuries", "injuries", warehouse.upsert_injuries(current("injuries"), reports, as_of))
+    load("injuries", "injuries", lambda t: warehouse.upsert_injuries(t, reports, as_of))
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)

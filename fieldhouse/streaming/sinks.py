@@ -50,6 +50,12 @@ def write_kafka_topic(envelopes: DataFrame, bootstrap_servers: str, checkpoint:
             .option("kafka.bootstrap.servers", bootstrap_servers).option("checkpointLocation", checkpoint).start())
 
 
+def publish_envelopes(envelopes: DataFrame, bootstrap_servers: str) -> None:
+    """Batch-publish ``topic, value`` rows, unkeyed, each to its own topic (needs the Kafka connector)."""
+    (envelopes.selectExpr("topic", "CAST(value AS STRING) AS value").write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).save())
+
+
 def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run ``outputs`` on every micro-batch and write each result under its epoch folder."""

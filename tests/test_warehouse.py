@@ -191,3 +191,23 @@ def test_constraint_violations_kinds(spark, odd):
     kinds = {r.check_kind for r in df.select("check_kind").distinct().collect()}
     assert {"foreign_key", "length"} <= kinds
     assert df.where((F.col("check_kind") == "primary_key") & F.col("bad_value").isNotNull()).count() == 0
+
+
+def test_daily_load_second_run_changes_no_table(spark, tiny):
+    import tempfile
+
+    from fieldhouse.plans import daily
+    from fieldhouse.sources.snapshots import read_current
+
+    target = tempfile.mkdtemp(prefix="warehouse-")
+    first = {r.table_name: r for r in daily.daily_warehouse_load(spark, tiny, target, AS_OF).collect()}
+    assert first["players"].rows > 0 and first["injuries"].inserted > 0
+    tables = {n: read_current(spark, target, n, (schemas.PARTITION_COLUMNS.get(n) or [None])[0]).cache()
+              for n in ["players", "teams", "games", "player_stats", "projections", "injuries"]}
+    for df in tables.values():
+        df.count()
+    second = {r.table_name: r for r in daily.daily_warehouse_load(spark, tiny, target, AS_OF).collect()}
+    assert second["players"].inserted == 0 and second["teams"].inserted == 0
+    for name, before in tables.items():
+        after = read_current(spark, target, name, (schemas.PARTITION_COLUMNS.get(name) or [None])[0])
+        assert_second_run_is_noop(before.select(*after.columns), after, [0])
