@@ -141,6 +141,11 @@ def injuries_by_team(spark: SparkSession, root: str) -> DataFrame:
     return reports.injuries_by_team(t.injuries, t.players, t.teams)
 
 
+def team_weekly_points(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.team_weekly_points(t.player_stats, t.players, t.teams)
+
+
 # --- feeds ------------------------------------------------------------------
 
 def decode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +213,10 @@ def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_message_counts(Tables(spark, root).feed_messages)
 
 
+def game_event_summary(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.game_event_summary(feeds.game_events(Tables(spark, root).feed_messages))
+
+
 def approx_daily_injured_players(spark: SparkSession, root: str) -> DataFrame:
     return feeds.approx_daily_injured_players(sleeper_injury_entries(spark, root))
 

@@ -367,3 +367,18 @@ def unknown_player_rejects(messages: DataFrame, entries: DataFrame) -> DataFrame
     return (unknown.join(raw, MESSAGE_KEY)
             .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", F.lit("unknown_player").alias("reason"),
                     "source_id", "value"))
+
+
+def game_event_summary(events: DataFrame) -> DataFrame:
+    """Per game of the game-events topic: events by type, total events, and first and last event time.
+
+    Events are counted per (game, type) first, then rolled up per game, so a
+    game with a large share of the events is reduced map-side.
+    """
+    per_type = events.groupBy("game_id", "event_type").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"))
+    entry = F.struct(F.coalesce(F.col("event_type"), F.lit("unknown")).alias("k"), F.col("_n").alias("v"))
+    return per_type.groupBy("game_id").agg(
+        F.sum("_n").alias("events"),
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("events_by_type"),
+        F.min("_first").alias("first_event_ts"), F.max("_last").alias("last_event_ts"))

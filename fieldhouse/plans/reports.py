@@ -258,3 +258,18 @@ def injuries_by_team(injuries: DataFrame, players: DataFrame, teams: DataFrame,
     counts = (_open_counts(injuries, []).join(dim, "player_id").where(F.col("team").isNotNull())
               .groupBy("team").agg(F.sum("_n").alias("count")))
     return top_k(counts, [F.col("count").desc(), F.col("team").asc()], k)
+
+
+def team_weekly_points(stats: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per team label, season and week: summed stored points of its skill players and how many scored.
+
+    The weekly series behind the team views; stat rows are summed per player
+    and week first, so the team roll-up joins one row per player-week.
+    """
+    weekly = (stats.groupBy("player_id", "season", "week")
+              .agg(F.sum("fantasy_points").alias("_points"), F.count("fantasy_points").alias("_n")))
+    dim = player_dimension(skill_players(players), teams).select("player_id", "team")
+    return (weekly.join(dim, "player_id").groupBy("team", "season", "week")
+            .agg(F.sum("_points").alias("fantasy_points"),
+                 F.count(F.when(F.col("_n") > 0, True)).alias("scoring_players"),
+                 F.count(F.lit(1)).alias("players")))
