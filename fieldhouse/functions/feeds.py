@@ -34,7 +34,6 @@ STATS_ROUTES = {
 
 # Injury game statuses in order of severity.
 SEVERITY = ["Out", "Doubtful", "Questionable", "Probable"]
-PRACTICE_STATUSES = ["Did Not Practice", "Limited", "Full Participation"]
 
 
 def kind_lookup(mapping: dict, source: Column, type_: Column) -> Column:

@@ -29,19 +29,3 @@ def iso_timestamp(text: Column) -> Column:
     normalized = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
     return F.when(text.rlike(ISO_TIMESTAMP), normalized.try_cast("timestamp"))
 
-
-def member_text(doc: Column, name: str) -> Column:
-    """A top-level member of a JSON object as text (objects and arrays as JSON, strings unquoted)."""
-    return F.get_json_object(doc, f"$.{name}")
-
-
-def member_int(doc: Column, name: str) -> Column:
-    """An integer member, null when absent or not a whole number."""
-    return F.get_json_object(doc, f"$.{name}").try_cast("int")
-
-
-def as_array(doc: Column, member: str) -> Column:
-    """``doc`` if it is a JSON array, else its ``member`` array (empty when absent), as array<string>."""
-    inner = F.get_json_object(doc, f"$.{member}")
-    chosen = F.when(is_array(doc), doc).when(is_object(doc), F.coalesce(inner, F.lit("[]")))
-    return F.from_json(F.when(is_array(chosen), chosen), "array<string>")

@@ -20,7 +20,7 @@ from fieldhouse.sources import raw_zone
 from fieldhouse.sources.snapshots import snapshot_id
 from fieldhouse.sources.tables import read_table
 from fieldhouse.streaming import consumers
-from fieldhouse.streaming.sinks import read_message_files, read_sink, start_epoch_sink
+from fieldhouse.streaming.sinks import read_message_files, start_epoch_sink
 
 
 class Tables:
@@ -363,12 +363,13 @@ def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _consume(spark: SparkSession, root: str, name: str, outputs, table: str):
+def _appended(spark: SparkSession, root: str, name: str, outputs, table: str) -> DataFrame:
+    """Run an appending consumer to the end of the landed messages; its table, each message once."""
     out, checkpoint = _stream_dirs(spark, name, root)
     query = start_epoch_sink(read_message_files(spark, root), outputs, out, checkpoint, available_now=True)
     query.awaitTermination()
-    empty = outputs(spark.createDataFrame([], schemas.FEED_MESSAGES))[table].schema
-    return read_sink(spark, out, table, empty), out
+    schema = outputs(spark.createDataFrame([], schemas.FEED_MESSAGES))[table].schema
+    return consumers.appended(spark, out, table, schema, ["kafka_partition", "kafka_offset"])
 
 
 def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -380,15 +381,12 @@ def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DE
 
 
 def stream_player_stat_messages(spark: SparkSession, root: str) -> DataFrame:
-    routed, _ = _consume(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed")
-    return routed.dropDuplicates(["kafka_partition", "kafka_offset"])
+    return _appended(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed")
 
 
 def stream_game_events(spark: SparkSession, root: str) -> DataFrame:
-    events, _ = _consume(spark, root, "game_events", consumers.game_event_batch_outputs, "events")
-    return events.dropDuplicates(["kafka_partition", "kafka_offset"])
+    return _appended(spark, root, "game_events", consumers.game_event_batch_outputs, "events")
 
 
 def stream_fantasy_transactions(spark: SparkSession, root: str) -> DataFrame:
-    rows, _ = _consume(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions")
-    return rows.dropDuplicates(["kafka_partition", "kafka_offset"])
+    return _appended(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions")

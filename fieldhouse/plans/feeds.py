@@ -23,7 +23,6 @@ from fieldhouse.functions.json import iso_timestamp, is_array, is_object, payloa
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 CONSUMED_TOPICS = ["player-stats", "player-injuries", "fantasy-transactions"]
-EXTRAS = ["season", "week", "offset", "limit", "count", "player_id", "league_id", "league_key"]
 
 DECODED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "source", "type", "message_ts",
                    "season", "week", "page_offset", "page_limit", "page_count", "player_id", "league_id",

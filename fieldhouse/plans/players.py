@@ -21,7 +21,6 @@ from fieldhouse.functions.json import is_object
 
 BUCKET_SOURCE = {"raw-espn-data": "espn", "raw-nfl-data": "nfl", "raw-sleeper-data": "sleeper"}
 UNIFIED_COLUMNS = ["source_id", "name", "position", "team_id", "source", "processed_at"]
-LINEAGE = ["landed_at", "object_key", "line_no", "entry"]
 
 
 def _records(lines: DataFrame, bucket: str, schema, mapping: dict[str, str]) -> DataFrame:

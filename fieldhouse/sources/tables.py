@@ -1,9 +1,9 @@
 """Reading and writing table folders.
 
-A table folder holds one Parquet dataset per table, either as
-``<root>/<name>.parquet`` (a file or a folder of part files) or as a
-snapshot folder written by ``write_snapshot``. Readers select columns by
-name so Parquet scans prune everything a job does not use.
+A table folder holds one Parquet dataset per table as
+``<root>/<name>.parquet`` (a file or a folder of part files); warehouse
+snapshot tables are read with ``sources.snapshots.read_current``. Readers
+select columns by name so Parquet scans prune everything a job does not use.
 """
 
 from __future__ import annotations
@@ -55,12 +55,5 @@ def read_processed(spark: SparkSession, path: str, schema: T.StructType) -> Data
             .option("recursiveFileLookup", "true").parquet(path))
 
 
-def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as Parquet at ``path``, which must not exist yet (nothing is ever replaced)."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
 
 
