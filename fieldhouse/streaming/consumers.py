@@ -78,7 +78,8 @@ def upsert_injury_state(batch_outcome: DataFrame, state_root: str, snap: str) ->
         merged = fold_outcomes(touched.unionByName(batch_outcome))
     else:
         merged = batch_outcome
-    return write_snapshot(merged, state_root, STATE_TABLE, snap, ["report_date"], dates)
+    # One row per injured player and day is small, so each touched date is written as one file.
+    return write_snapshot(merged.repartition("report_date"), state_root, STATE_TABLE, snap, ["report_date"], dates)
 
 
 def start_injury_stream(messages: DataFrame, players: DataFrame, out: str, checkpoint: str,
