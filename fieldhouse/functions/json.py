@@ -25,7 +25,16 @@ def payload_size(text: Column) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """Parse an ISO-8601 text as a UTC timestamp; anything else gives null."""
-    normalized = F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", "")
+    """Parse an ISO-8601 text as a UTC timestamp; anything else gives null.
+
+    The text is given an explicit ``+00:00`` offset, so the result does not
+    depend on the session time zone.
+    """
+    normalized = F.concat(F.regexp_replace(F.regexp_replace(text, "T", " "), "Z$", ""), F.lit("+00:00"))
     return F.when(text.rlike(ISO_TIMESTAMP), normalized.try_cast("timestamp"))
 
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+

@@ -38,7 +38,8 @@ class Tables:
         return df
 
 
-DEFAULT_AS_OF = dt.datetime(2026, 9, 1, 4, 0, 0)
+# Load time used when a job is not given one: 2026-09-01 04:00 UTC.
+DEFAULT_AS_OF = dt.datetime(2026, 9, 1, 4, 0, 0, tzinfo=dt.timezone.utc)
 
 
 # --- reports ----------------------------------------------------------------

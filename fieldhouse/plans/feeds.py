@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldhouse import schemas
 from fieldhouse.functions.feeds import STATS_ROUTES, TOPIC_OF_KIND, field_or_unknown, kind_lookup, \
     raw_key_fields_present, raw_object_key
-from fieldhouse.functions.json import iso_timestamp, is_array, is_object, payload_size
+from fieldhouse.functions.json import iso_timestamp, is_array, is_object, payload_size, utc_date
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 CONSUMED_TOPICS = ["player-stats", "player-injuries", "fantasy-transactions"]
@@ -168,7 +168,7 @@ def injury_entries(decoded: DataFrame) -> DataFrame:
     rows = rows.where(is_object(F.col("entry_text")) & (F.size(F.json_object_keys(F.col("entry_text"))) > 0))
     entry = F.from_json(F.col("entry_text"), "map<string,string>")
     return rows.withColumn("_e", entry).select(
-        "topic", "kafka_partition", "kafka_offset", "message_ts", F.to_date(F.col("message_ts")).alias("report_date"),
+        "topic", "kafka_partition", "kafka_offset", "message_ts", utc_date(F.col("message_ts")).alias("report_date"),
         "source_id",
         field_or_unknown(F.col("_e"), "injury_type").alias("injury_type"),
         field_or_unknown(F.col("_e"), "body_part").alias("body_part"),
@@ -285,7 +285,7 @@ def feed_message_counts(messages: DataFrame) -> DataFrame:
                         F.any_value("kafka_ts").alias("kafka_ts")))
     obj = is_object(F.col("value"))
     records = F.when(obj, payload_size(F.get_json_object(F.col("value"), "$.data"))).otherwise(F.lit(0))
-    return (per_message.groupBy("topic", F.to_date("kafka_ts").alias("day"))
+    return (per_message.groupBy("topic", utc_date(F.col("kafka_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.col("_copies") - 1).alias("redeliveries"),
                  F.sum(F.when(obj, 0).otherwise(1)).cast("bigint").alias("malformed"),
                  F.sum(records).cast("bigint").alias("records")))

@@ -11,9 +11,9 @@ WITH per_message AS (
               WHEN 'OBJECT' THEN len(json_keys(TRY_CAST(value AS JSON), '$.data')) ELSE 0 END AS records
   FROM flagged WHERE is_object
 )
-SELECT f.topic, CAST(f.kafka_ts AS DATE) AS day, count(*) AS messages, CAST(sum(f.copies - 1) AS BIGINT) AS redeliveries,
+SELECT f.topic, CAST(timezone('UTC', f.kafka_ts) AS DATE) AS day, count(*) AS messages, CAST(sum(f.copies - 1) AS BIGINT) AS redeliveries,
        CAST(count(*) FILTER (WHERE NOT f.is_object) AS BIGINT) AS malformed,
        CAST(coalesce(sum(s.records), 0) AS BIGINT) AS records
 FROM flagged f LEFT JOIN sized s
   ON f.topic = s.topic AND f.kafka_partition = s.kafka_partition AND f.kafka_offset = s.kafka_offset
-GROUP BY f.topic, CAST(f.kafka_ts AS DATE)
+GROUP BY f.topic, CAST(timezone('UTC', f.kafka_ts) AS DATE)

@@ -69,3 +69,23 @@ def test_raw_object_keys(spark):
 def test_read_processed_missing_prefix_is_empty(spark, tmp_path):
     df = read_processed(spark, str(tmp_path / "nothing-here"), schemas.UNIFIED_PLAYERS)
     assert df.count() == 0 and df.schema == schemas.UNIFIED_PLAYERS
+
+
+def test_feed_times_do_not_depend_on_the_session_zone(spark, sf001):
+    from fieldhouse import jobs
+
+    def snapshot():
+        entries = jobs.sleeper_injury_entries(spark, sf001).select(
+            "kafka_partition", "kafka_offset", "source_id", F.unix_micros("message_ts"),
+            F.col("report_date").cast("string"))
+        counts = jobs.feed_message_counts(spark, sf001).select("topic", F.col("day").cast("string"), "messages")
+        return sorted(map(tuple, entries.collect())), sorted(map(tuple, counts.collect()))
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == in_utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
