@@ -8,7 +8,7 @@ team dimensions, so joins see one row per player instead of one per stat.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldhouse.functions.feeds import SEVERITY, severity_rank, upcoming_week
@@ -98,24 +98,21 @@ def player_vs_position_trend(stats: DataFrame, players: DataFrame, player_id: in
     """The player's weekly points beside the weekly per-row average of the player's position.
 
     A full outer join on week (null-safe, so a null week is one row) keeps each
-    series' own weeks. The position comes
-    from a one-row lookup joined on position, so nothing is collected.
+    series' own weeks. The position comes from a one-row lookup that exists only
+    when the player has stat rows that season, so a player without rows gives
+    an empty result, and a null position matches no peers.
     """
+    season_rows = for_period(stats, season)
     trend = player_trend(stats, player_id, season).select("week", F.col("fantasy_points").alias("player_points"))
-    position = for_player(players, player_id).select("position")
+    active = for_player(season_rows, player_id).select("player_id")
+    position = for_player(players, player_id).join(active, "player_id", "left_semi").select("position")
     peers = players.join(position, "position").select("player_id")
-    partial = _weekly_partials(for_period(stats, season), ["week"])
-    average = (partial.join(peers, "player_id").groupBy("week")
-               .agg(_ratio(F.sum("_sum"), F.sum("_n")).alias("position_avg")))
-    left = trend.withColumn("_in_trend", F.lit(True))
-    right = average.withColumnRenamed("week", "_avg_week")
-    joined = (left.join(right, left["week"].eqNullSafe(right["_avg_week"]), "full")
+    average = (_weekly_partials(season_rows, ["week"]).join(peers, "player_id").groupBy("week")
+               .agg(_ratio(F.sum("_sum"), F.sum("_n")).alias("position_avg"))
+               .withColumnRenamed("week", "_avg_week"))
+    joined = (trend.join(average, trend["week"].eqNullSafe(average["_avg_week"]), "full")
               .withColumn("week", F.coalesce(F.col("week"), F.col("_avg_week"))))
-    # The joined result has at most one row per week, so this whole-result
-    # window is tiny; an empty player series empties the result.
-    present = F.max(F.coalesce(F.col("_in_trend"), F.lit(False))).over(Window.partitionBy(F.lit(1)))
-    return (joined.withColumn("_present", present).where("_present")
-            .select("week", "player_points", "position_avg").orderBy(F.col("week").asc_nulls_last()))
+    return joined.select("week", "player_points", "position_avg").orderBy(F.col("week").asc_nulls_last())
 
 
 # --- teams ------------------------------------------------------------------
