@@ -78,13 +78,19 @@ def read_current(spark: SparkSession, warehouse: str, name: str, partition_col:
     if partition_col is None:
         return spark.read.parquet(f"{base}/{snaps[-1]}")
     newest: dict[str, str] = {}
+    held: dict[str, int] = {}
     for snap in snaps:
-        for part in _children(spark, f"{base}/{snap}", f"{partition_col}="):
+        parts = _children(spark, f"{base}/{snap}", f"{partition_col}=")
+        held[snap] = len(parts)
+        for part in parts:
             newest[part] = snap
     by_snap: dict[str, list[str]] = {}
     for part, snap in newest.items():
         by_snap.setdefault(snap, []).append(f"{base}/{snap}/{part}")
-    frames = [spark.read.option("basePath", f"{base}/{snap}").parquet(*paths) for snap, paths in sorted(by_snap.items())]
+    # A snapshot whose partitions are all current is read from its root in one listing.
+    frames = [spark.read.parquet(f"{base}/{snap}") if len(paths) == held[snap]
+              else spark.read.option("basePath", f"{base}/{snap}").parquet(*paths)
+              for snap, paths in sorted(by_snap.items())]
     if not frames:
         raise FileNotFoundError(f"no partition of {name} under {warehouse}")
     out = frames[0]

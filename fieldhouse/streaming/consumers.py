@@ -29,6 +29,9 @@ _REPORT = T.StructType([T.StructField(n, t) for n, t in [
     ("kafka_partition", T.IntegerType()), ("kafka_offset", T.LongType()), ("topic", T.StringType())]])
 OUTCOME_SCHEMA = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("report_date", T.DateType()),
                                T.StructField("first", _REPORT), T.StructField("last", _REPORT)])
+# The stored state is partitioned by the month of the report date: a micro-batch
+# rewrites only the months it touches, and a month's state stays small.
+STATE_PARTITION = "report_month"
 
 
 def _rejects(batch: DataFrame, entries: DataFrame | None = None) -> DataFrame:
@@ -65,21 +68,24 @@ def fold_outcomes(outcomes: DataFrame) -> DataFrame:
 def upsert_injury_state(batch_outcome: DataFrame, state_root: str, snap: str) -> str:
     """Fold one micro-batch into the stored per-(player, day) report state.
 
-    Only the report dates the batch touches are read and rewritten, as a new
-    snapshot of those date partitions; folding is a min/max, so a replayed
-    batch writes the same state again.
+    Only the months the batch touches are read and rewritten, as a new
+    snapshot of those partitions; folding is a min/max, so a replayed batch
+    writes the same state again.
     """
     spark = batch_outcome.sparkSession
-    dates = batch_outcome.select("report_date").distinct()
+    month = F.trunc(F.col("report_date"), "month")
+    months = batch_outcome.select(month.alias(STATE_PARTITION)).distinct()
     if has_snapshot(spark, state_root, STATE_TABLE):
-        current = read_current(spark, state_root, STATE_TABLE, "report_date").select(*OUTCOME_SCHEMA.fieldNames())
-        touched = current.join(dates.withColumnRenamed("report_date", "_d"),
-                               current["report_date"].eqNullSafe(F.col("_d")), "left_semi")
-        merged = fold_outcomes(touched.unionByName(batch_outcome))
+        current = read_current(spark, state_root, STATE_TABLE, STATE_PARTITION)
+        touched = current.join(months.withColumnRenamed(STATE_PARTITION, "_m"),
+                               current[STATE_PARTITION].eqNullSafe(F.col("_m")), "left_semi")
+        merged = fold_outcomes(touched.select(*OUTCOME_SCHEMA.fieldNames()).unionByName(batch_outcome))
     else:
         merged = batch_outcome
-    # One row per injured player and day is small, so each touched date is written as one file.
-    return write_snapshot(merged.repartition("report_date"), state_root, STATE_TABLE, snap, ["report_date"], dates)
+    rows = merged.withColumn(STATE_PARTITION, month)
+    # The state holds one row per injured player and day, so each touched month is written as one file.
+    return write_snapshot(rows.repartition(STATE_PARTITION), state_root, STATE_TABLE, snap, [STATE_PARTITION],
+                          months)
 
 
 def start_injury_stream(messages: DataFrame, players: DataFrame, out: str, checkpoint: str,
@@ -107,7 +113,7 @@ def injury_state(spark: SparkSession, out: str) -> DataFrame:
     """The stored per-(player, day) first and last reports (empty before the first batch)."""
     if not has_snapshot(spark, out, STATE_TABLE):
         return spark.createDataFrame([], OUTCOME_SCHEMA)
-    return read_current(spark, out, STATE_TABLE, "report_date").select(*OUTCOME_SCHEMA.fieldNames())
+    return read_current(spark, out, STATE_TABLE, STATE_PARTITION).select(*OUTCOME_SCHEMA.fieldNames())
 
 
 def injuries_after_stream(spark: SparkSession, target: DataFrame, out: str, as_of: dt.datetime) -> DataFrame:
