@@ -1,9 +1,9 @@
-"""Every job that has a reference statement returns the same rows as DuckDB over the same tables."""
+"""Every job that has a DuckDB statement returns the same rows as DuckDB over the same tables."""
 
 import pytest
 
 from fieldhouse import jobs
-from fieldhouse.plans import reference_sql, reference_sql_names
+from fieldhouse.plans import duckdb_sql, duckdb_sql_names
 from tests.compare import assert_same, duck
 
 # Jobs whose row order is part of the result; for the others only the rows count.
@@ -24,10 +24,10 @@ def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, sf001, con, name):
+@pytest.mark.parametrize("name", duckdb_sql_names())
+def test_job_matches_its_duckdb_statement(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same(df, con, reference_sql(name), ordered=name in ORDERED, json_cols=JSON_COLUMNS.get(name, ()))
+    assert_same(df, con, duckdb_sql(name), ordered=name in ORDERED, json_cols=JSON_COLUMNS.get(name, ()))
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,7 @@ def odd_con(odd):
     return duck(odd)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql_on_dirty_tables(spark, odd, odd_con, name):
+@pytest.mark.parametrize("name", duckdb_sql_names())
+def test_job_matches_its_duckdb_statement_on_dirty_tables(spark, odd, odd_con, name):
     df = getattr(jobs, name)(spark, odd)
-    assert_same(df, odd_con, reference_sql(name), ordered=name in ORDERED, json_cols=JSON_COLUMNS.get(name, ()))
+    assert_same(df, odd_con, duckdb_sql(name), ordered=name in ORDERED, json_cols=JSON_COLUMNS.get(name, ()))
