@@ -22,12 +22,23 @@ from fieldhouse.operators.keys import assign_ids, max_id
 
 @dataclass
 class Upsert:
-    """How incoming rows change a target table."""
+    """How incoming rows change a target table.
+
+    ``scope`` names key columns by which the target is laid out (a season, a
+    date). Target rows whose scope value no incoming row has cannot match, so
+    they bypass the merge joins; scoping is exact because the scope columns are
+    part of the key.
+    """
 
     keys: list[str]
     id_col: str
     updates: list[str]
     schema: T.StructType
+    scope: list[str] | None = None
+
+    def __post_init__(self) -> None:
+        if self.scope and not set(self.scope) <= set(self.keys):
+            raise ValueError("scope columns must be key columns")
 
 
 def _all_present(cols: list[str]) -> Column:
@@ -48,6 +59,12 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
     stamp = F.lit(as_of).cast("timestamp")
     names = [f.name for f in spec.schema.fields]
     incoming = incoming.where(_all_present(spec.keys))
+    start = max_id(target, spec.id_col)
+    untouched = None
+    if spec.scope:
+        touched = incoming.select(*spec.scope).distinct()
+        untouched = target.join(touched, spec.scope, "left_anti")
+        target = target.join(touched, spec.scope, "left_semi")
     hits = incoming.select(*spec.keys, *[F.col(c).alias(f"_in_{c}") for c in spec.updates],
                            F.lit(True).alias("_hit"))
     joined = target.join(hits, spec.keys, "left")
@@ -63,13 +80,14 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
 
     existing_keys = target.select(*spec.keys).where(_all_present(spec.keys))
     fresh = incoming.join(existing_keys, spec.keys, "left_anti")
-    numbered = assign_ids(fresh, spec.keys, spec.id_col, max_id(target, spec.id_col))
+    numbered = assign_ids(fresh, spec.keys, spec.id_col, start)
     inserted = numbered.select(*[
         (stamp if f.name in ("created_at", "updated_at")
          else F.col(f.name) if f.name in numbered.columns
          else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in spec.schema.fields])
-    return kept.unionByName(inserted).select(*names)
+    result = kept.unionByName(inserted).select(*names)
+    return result if untouched is None else untouched.select(*names).unionByName(result)
 
 
 def one_per_key(rows: DataFrame, keys: list[str], values: list[str], order: Column | None = None) -> DataFrame:

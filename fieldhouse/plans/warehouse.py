@@ -134,7 +134,8 @@ def upsert_projections(target: DataFrame, projections: DataFrame, as_of: dt.date
     """Merge built projections on (player_id, season, week, source, stat_category); known rows take the points."""
     keys = ["player_id", "season", "week", "source", "stat_category"]
     incoming = one_per_key(projections, keys, ["projected_points", "projected_value"])
-    spec = Upsert(keys=keys, id_col="projection_id", updates=["projected_points"], schema=schemas.PROJECTIONS)
+    spec = Upsert(keys=keys, id_col="projection_id", updates=["projected_points"], schema=schemas.PROJECTIONS,
+                  scope=["season"])
     return upsert(target, incoming, spec, as_of)
 
 
@@ -171,7 +172,7 @@ def apply_injury_outcomes(target: DataFrame, outcomes: DataFrame, as_of: dt.date
         *keys, F.col("first.injury_type").alias("injury_type"), F.col("first.body_part").alias("body_part"),
         F.col("last.practice_status").alias("practice_status"), F.col("last.game_status").alias("game_status"),
         F.col(f"{notes_from}.notes").alias("notes"))
-    spec = Upsert(keys=keys, id_col="injury_id", updates=update_cols, schema=schemas.INJURIES)
+    spec = Upsert(keys=keys, id_col="injury_id", updates=update_cols, schema=schemas.INJURIES, scope=["report_date"])
     return upsert(target, incoming, spec, as_of)
 
 
