@@ -97,7 +97,8 @@ def upsert_games(games: DataFrame, resolved: DataFrame, as_of: dt.datetime) -> D
     """Merge resolved feed games on their natural key; known games take only the two scores."""
     values = ["stadium", "weather_conditions", "home_score", "away_score"]
     incoming = one_per_key(resolved, GAME_KEY, values)
-    spec = Upsert(keys=GAME_KEY, id_col="game_id", updates=["home_score", "away_score"], schema=schemas.GAMES)
+    spec = Upsert(keys=GAME_KEY, id_col="game_id", updates=["home_score", "away_score"], schema=schemas.GAMES,
+                  scope=["season"])
     return upsert(games, incoming, spec, as_of)
 
 
@@ -126,7 +127,9 @@ def upsert_player_stats(target: DataFrame, stat_lines: DataFrame, as_of: dt.date
     incoming = one_per_key(long_stat_rows(stat_lines), keys, ["value", "fantasy_points", "week", "season",
                                                               "position"])
     incoming = incoming.withColumnRenamed("position", "position_played")
-    spec = Upsert(keys=keys, id_col="stat_id", updates=["value", "fantasy_points"], schema=schemas.PLAYER_STATS)
+    # Only stat rows of the games the input touches can match; the rest bypass the merge joins.
+    spec = Upsert(keys=keys, id_col="stat_id", updates=["value", "fantasy_points"], schema=schemas.PLAYER_STATS,
+                  scope=["game_id"])
     return upsert(target, incoming, spec, as_of)
 
 
