@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldhouse.operators.keys import assign_ids, max_id
+from fieldhouse.session import work_root
 
 
 @dataclass
@@ -58,7 +59,10 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
     """
     stamp = F.lit(as_of).cast("timestamp")
     names = [f.name for f in spec.schema.fields]
-    incoming = incoming.where(_all_present(spec.keys))
+    work_root(target.sparkSession)
+    # The input feeds several joins; a reliable checkpoint (in the shared checkpoint folder) computes it
+    # once, and a lost executor re-reads it instead of recomputing the input's whole lineage.
+    incoming = incoming.where(_all_present(spec.keys)).checkpoint()
     start = max_id(target, spec.id_col)
     untouched = None
     if spec.scope:
