@@ -46,50 +46,60 @@ DEFAULT_AS_OF = dt.datetime(2026, 9, 1, 4, 0, 0, tzinfo=dt.timezone.utc)
 
 def top_performers(spark: SparkSession, root: str, season: int = 2025, week: int = 5,
                    position: str = "All") -> DataFrame:
+    """Ten best (player name, position, team) groups of one week by summed stored points, with stat labels."""
     t = Tables(spark, root)
     return reports.top_performers(t.player_stats, t.players, t.teams, season, week, position)
 
 
 def season_top_performers(spark: SparkSession, root: str, season: int = 2025, position: str = "All") -> DataFrame:
+    """Ten best (player name, position, team) groups over a whole season, with stat labels."""
     t = Tables(spark, root)
     return reports.season_top_performers(t.player_stats, t.players, t.teams, season, position)
 
 
 def player_trend(spark: SparkSession, root: str, player_id: int = 7, season: int = 2025) -> DataFrame:
+    """One player's summed points and stat labels for each week of a season."""
     return reports.player_trend(Tables(spark, root).player_stats, player_id, season)
 
 
 def position_weekly_average(spark: SparkSession, root: str, position: str = "WR", season: int = 2025) -> DataFrame:
+    """Mean stored points per stat row of one position, week by week."""
     t = Tables(spark, root)
     return reports.position_weekly_average(t.player_stats, t.players, position, season)
 
 
 def position_weekly_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stored points per stat row and row count for every position, season and week."""
     t = Tables(spark, root)
     return reports.position_weekly_averages(t.player_stats, t.players)
 
 
 def player_vs_position_trend(spark: SparkSession, root: str, player_id: int = 7, season: int = 2025) -> DataFrame:
+    """A player's weekly points beside the weekly average of the player's position."""
     t = Tables(spark, root)
     return reports.player_vs_position_trend(t.player_stats, t.players, player_id, season)
 
 
 def team_performance(spark: SparkSession, root: str, season: int = 2025) -> DataFrame:
+    """Per team: mean points per skill-position stat row and distinct players in a season."""
     t = Tables(spark, root)
     return reports.team_performance(t.player_stats, t.players, t.teams, season)
 
 
 def team_position_value(spark: SparkSession, root: str, season: int = 2025) -> DataFrame:
+    """Per team and skill position: mean points per stat row and distinct players (heatmap data)."""
     t = Tables(spark, root)
     return reports.team_position_value(t.player_stats, t.players, t.teams, season)
 
 
 def approx_team_player_counts(spark: SparkSession, root: str, season: int = 2025) -> DataFrame:
+    """Team performance with the distinct player count estimated by a mergeable HLL sketch."""
     t = Tables(spark, root)
     return reports.approx_team_player_counts(t.player_stats, t.players, t.teams, season)
 
 
 def player_directory(spark: SparkSession, root: str) -> DataFrame:
+    """Every player with the label used to pick one, by name."""
     return reports.player_directory(Tables(spark, root).players)
 
 
@@ -104,45 +114,54 @@ def find_player(spark: SparkSession, root: str, label: str | None = None) -> Dat
 
 def projection_listing(spark: SparkSession, root: str, season: int = 2025, week: int = 5,
                        position: str = "All") -> DataFrame:
+    """Every projection row of the week after ``week``, best points first."""
     t = Tables(spark, root)
     return reports.projection_listing(t.projections, t.players, t.teams, season, week, position)
 
 
 def projection_comparison(spark: SparkSession, root: str, season: int = 2025, week: int = 5,
                           position: str = "All", sources: list[str] | None = None) -> DataFrame:
+    """Next week's projections pivoted to one mean per source, with their consensus."""
     return reports.projection_comparison(projection_listing(spark, root, season, week, position), sources)
 
 
 def top_projections(spark: SparkSession, root: str, season: int = 2025, week: int = 5,
                     position: str = "All") -> DataFrame:
+    """The fifteen best consensus projections, or the whole ranking of one position."""
     return reports.top_projections(projection_comparison(spark, root, season, week, position), position)
 
 
 def top_projections_by_position(spark: SparkSession, root: str, season: int = 2025, week: int = 5) -> DataFrame:
+    """The ten best consensus projections in each skill position."""
     return reports.top_projections_by_position(projection_comparison(spark, root, season, week))
 
 
 def injury_report(spark: SparkSession, root: str, position: str = "All") -> DataFrame:
+    """Open injury reports with player, team, statuses and notes, newest first."""
     t = Tables(spark, root)
     return reports.injury_report(t.injuries, t.players, t.teams, position)
 
 
 def injuries_by_status(spark: SparkSession, root: str) -> DataFrame:
+    """Open injury reports per game status, in severity order."""
     t = Tables(spark, root)
     return reports.injuries_by_status(t.injuries, t.players)
 
 
 def injuries_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Open injury reports per player position, most first."""
     t = Tables(spark, root)
     return reports.injuries_by_position(t.injuries, t.players)
 
 
 def injuries_by_team(spark: SparkSession, root: str) -> DataFrame:
+    """The ten team labels with the most open injury reports."""
     t = Tables(spark, root)
     return reports.injuries_by_team(t.injuries, t.players, t.teams)
 
 
 def team_weekly_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per team, season and week: summed points of its skill players and how many scored."""
     t = Tables(spark, root)
     return reports.team_weekly_points(t.player_stats, t.players, t.teams)
 
@@ -150,6 +169,7 @@ def team_weekly_points(spark: SparkSession, root: str) -> DataFrame:
 # --- feeds ------------------------------------------------------------------
 
 def decode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Typed envelope columns of every distinct JSON-object message of the consumed topics."""
     return feeds.decode_envelopes(Tables(spark, root).feed_messages)
 
 
@@ -158,6 +178,7 @@ def _decoded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the consumers must not load and injury entries of unknown players, with reasons."""
     t = Tables(spark, root)
     entries = feeds.resolved_injury_entries(feeds.decode_envelopes(t.feed_messages), t.players)
     return (feeds.message_rejects(t.feed_messages)
@@ -165,38 +186,47 @@ def feed_message_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def espn_player_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listed player of every ESPN player page."""
     return feeds.espn_player_pages(_decoded(spark, root))
 
 
 def espn_league_teams(spark: SparkSession, root: str) -> DataFrame:
+    """One row per team of every ESPN league team list, kept as JSON."""
     return feeds.espn_league_teams(_decoded(spark, root))
 
 
 def league_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per league document with its known fields and the raw document."""
     return feeds.league_documents(_decoded(spark, root))
 
 
 def nfl_stat_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per NFL season or weekly stats document."""
     return feeds.nfl_stat_documents(_decoded(spark, root))
 
 
 def sleeper_player_map(spark: SparkSession, root: str) -> DataFrame:
+    """One row per entry of every Sleeper player map."""
     return feeds.sleeper_player_map(_decoded(spark, root))
 
 
 def sleeper_injury_entries(spark: SparkSession, root: str) -> DataFrame:
+    """One report per non-empty Sleeper injury entry, with defaults and the resolved player."""
     return feeds.sleeper_injury_entries(_decoded(spark, root), Tables(spark, root).players)
 
 
 def pfr_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Season stat tables in long form: one row per player record and stat."""
     return feeds.pfr_season_stats(_decoded(spark, root))
 
 
 def pfr_gamelogs(spark: SparkSession, root: str) -> DataFrame:
+    """Player game logs in long form: one row per game week and stat."""
     return feeds.pfr_gamelogs(_decoded(spark, root))
 
 
 def encode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Topic envelopes rebuilt from decoded payloads, each with its topic."""
     return feeds.encode_envelopes(Tables(spark, root).feed_messages)
 
 
@@ -211,81 +241,97 @@ def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league:
 
 
 def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, redeliveries, malformed messages and payload records per topic and day."""
     return feeds.feed_message_counts(Tables(spark, root).feed_messages)
 
 
 def game_event_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per game: events by type, total events, first and last event time."""
     return feeds.game_event_summary(feeds.game_events(Tables(spark, root).feed_messages))
 
 
 def approx_daily_injured_players(spark: SparkSession, root: str) -> DataFrame:
+    """Per report date: injury entries of known players and an HLL estimate of distinct players."""
     return feeds.approx_daily_injured_players(sleeper_injury_entries(spark, root))
 
 
 # --- players ----------------------------------------------------------------
 
 def unify_player_feeds(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The unified provider player records of the raw zone, stamped ``as_of``."""
     return players.unify_players(Tables(spark, root).raw_zone_lines, as_of)
 
 
 def position_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Unified provider records per exact position value."""
     return players.position_counts(unify_player_feeds(spark, root))
 
 
 def multi_source_players(spark: SparkSession, root: str) -> DataFrame:
+    """(name, position) groups reported by more than one provider, with every record's source."""
     return players.multi_source_players(unify_player_feeds(spark, root))
 
 
 def player_source_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Provider ids sharing each multi-provider (name, position)."""
     return players.player_source_crosswalk(unify_player_feeds(spark, root))
 
 
 # --- warehouse loads --------------------------------------------------------
 
 def upsert_players(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The players table after merging the raw zone's provider records on (source, source_id)."""
     t = Tables(spark, root)
     return warehouse.upsert_players(t.players, t.raw_zone_lines, as_of)
 
 
 def ensure_teams(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The teams table with a bare row for every unseen feed team code."""
     t = Tables(spark, root)
     return warehouse.ensure_teams(t.teams, t.unified_games, as_of)
 
 
 def resolve_game_teams(spark: SparkSession, root: str) -> DataFrame:
+    """Feed games with both team codes resolved to team keys."""
     t = Tables(spark, root)
     return warehouse.resolve_game_teams(t.unified_games, t.teams)
 
 
 def match_incoming_games(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved feed games' natural keys, flagged when the warehouse already holds the game."""
     t = Tables(spark, root)
     return warehouse.match_incoming_games(warehouse.resolve_game_teams(t.unified_games, t.teams), t.games)
 
 
 def upsert_games(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The games table after merging resolved feed games; known games take the scores."""
     t = Tables(spark, root)
     return warehouse.upsert_games(t.games, warehouse.resolve_game_teams(t.unified_games, t.teams), as_of)
 
 
 def upsert_player_stats(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The player_stats table after merging wide stat lines as long-form, scored rows."""
     t = Tables(spark, root)
     return warehouse.upsert_player_stats(t.player_stats, t.stat_lines, as_of)
 
 
 def upsert_projections(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, season: int = 2025,
                        start_week: int = 10, n: int = 3, scoring_format: str = "Half PPR") -> DataFrame:
+    """The projections table after merging freshly built projections."""
     t = Tables(spark, root)
     built = scoring.build_projections(t.stat_lines, t.players, season, start_week, n, scoring_format)
     return warehouse.upsert_projections(t.projections, built, as_of)
 
 
 def upsert_injuries(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The injuries table after loading the feed's injury reports in message order."""
     t = Tables(spark, root)
     reports = feeds.resolved_injury_entries(feeds.decode_envelopes(t.feed_messages), t.players)
     return warehouse.upsert_injuries(t.injuries, reports, as_of)
 
 
 def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking primary keys, foreign keys, required names or text lengths."""
     t = Tables(spark, root)
     names = ["players", "teams", "games", "player_stats", "projections", "injuries"]
     return warehouse.constraint_violations({n: getattr(t, n) for n in names})
@@ -294,16 +340,19 @@ def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame
 # --- scoring ----------------------------------------------------------------
 
 def score_stat_lines(spark: SparkSession, root: str, scoring_format: str = "Half PPR") -> DataFrame:
+    """Every stat line with its fantasy points under ``scoring_format``."""
     return scoring.score_stat_lines(Tables(spark, root).stat_lines, scoring_format)
 
 
 def rescore_player_games(spark: SparkSession, root: str, scoring_format: str = "Half PPR") -> DataFrame:
+    """Per player-game: stored points beside points recomputed from stored stat values."""
     t = Tables(spark, root)
     return scoring.rescore_player_games(t.player_stats, t.players, scoring_format)
 
 
 def build_projections(spark: SparkSession, root: str, season: int = 2025, start_week: int = 10, n: int = 3,
                       scoring_format: str = "Half PPR") -> DataFrame:
+    """Projections for the weeks from ``start_week`` built from season-to-date stat lines."""
     t = Tables(spark, root)
     return scoring.build_projections(t.stat_lines, t.players, season, start_week, n, scoring_format)
 
@@ -311,33 +360,40 @@ def build_projections(spark: SparkSession, root: str, season: int = 2025, start_
 # --- analytics --------------------------------------------------------------
 
 def weekly_player_points(spark: SparkSession, root: str) -> DataFrame:
+    """Per player, season and week: summed stored points, stat rows and games."""
     return analytics.weekly_player_points(Tables(spark, root).player_stats)
 
 
 def weekly_position_ranks(spark: SparkSession, root: str) -> DataFrame:
+    """Each skill player's rank within position, season and week by weekly points."""
     t = Tables(spark, root)
     return analytics.weekly_position_ranks(t.player_stats, t.players)
 
 
 def weekly_consensus_projections(spark: SparkSession, root: str) -> DataFrame:
+    """Per player, season and week: each source's mean projection and the consensus."""
     return analytics.weekly_consensus_projections(Tables(spark, root).projections)
 
 
 def projection_vs_actual(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's weekly projection beside the points actually scored."""
     t = Tables(spark, root)
     return analytics.projection_vs_actual(t.projections, t.player_stats)
 
 
 def projection_source_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per projection source: compared weeks, mean absolute error and bias."""
     return analytics.projection_source_accuracy(projection_vs_actual(spark, root))
 
 
 def player_injury_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per injured player: reports, days, first and last dates, open reports, latest status."""
     t = Tables(spark, root)
     return analytics.player_injury_history(t.injuries, t.players)
 
 
 def injured_player_projections(spark: SparkSession, root: str, season: int = 2025, week: int = 5) -> DataFrame:
+    """Open-injury players' latest status beside next week's consensus projection."""
     t = Tables(spark, root)
     return analytics.injured_player_projections(t.injuries, t.projections, t.players, season, week)
 
@@ -382,12 +438,15 @@ def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DE
 
 
 def stream_player_stat_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the stats topic; every routed message with its payload summary."""
     return _appended(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed")
 
 
 def stream_game_events(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the game-events topic; every event with type, game and time."""
     return _appended(spark, root, "game_events", consumers.game_event_batch_outputs, "events")
 
 
 def stream_fantasy_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the league topic; every league or team-list message with its league."""
     return _appended(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions")
