@@ -40,6 +40,20 @@ def _current(spark: SparkSession, warehouse_root: str, seed_root: str, name: str
     return spark.createDataFrame([], schemas.WAREHOUSE[name])
 
 
+def create_missing_tables(spark: SparkSession, warehouse_root: str, snap: str, seed_root: str | None = None) -> list[str]:
+    """Create each warehouse table that has no snapshot (and no copy in ``seed_root``) as an empty snapshot."""
+    created = []
+    for name, schema in schemas.WAREHOUSE.items():
+        if has_snapshot(spark, warehouse_root, name):
+            continue
+        if seed_root is not None and path_exists(spark, table_path(seed_root, name)):
+            continue
+        write_snapshot(spark.createDataFrame([], schema), warehouse_root, name, snap,
+                       schemas.PARTITION_COLUMNS.get(name))
+        created.append(name)
+    return created
+
+
 def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root: str, as_of: dt.datetime,
                          year: int = 2026, start_week: int = 10, season: int = 2025) -> DataFrame:
     """Run the daily batch; returns one summary row per step with the rows written, inserted and updated."""
@@ -66,11 +80,8 @@ def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root:
         return read_current(spark, warehouse_root, name, part[0] if part else None)
 
     # 1. missing tables
-    for name, schema in schemas.WAREHOUSE.items():
-        if not has_snapshot(spark, warehouse_root, name) and not path_exists(spark, table_path(inputs_root, name)):
-            write_snapshot(spark.createDataFrame([], schema), warehouse_root, name, snap,
-                           schemas.PARTITION_COLUMNS.get(name))
-            summary.append(("create", name, 0, 0, 0, f"{warehouse_root}/{name}/snapshot={snap}"))
+    for name in create_missing_tables(spark, warehouse_root, snap, inputs_root):
+        summary.append(("create", name, 0, 0, 0, f"{warehouse_root}/{name}/snapshot={snap}"))
 
     # 2. unified players and their result sets
     lines = inputs["raw_zone_lines"]

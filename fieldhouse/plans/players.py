@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse import schemas
 from fieldhouse.functions.json import is_object
+from fieldhouse.sources.raw_zone import raw_lines
 
 BUCKET_SOURCE = {"raw-espn-data": "espn", "raw-nfl-data": "nfl", "raw-sleeper-data": "sleeper"}
 UNIFIED_COLUMNS = ["source_id", "name", "position", "team_id", "source", "processed_at"]
@@ -101,3 +102,23 @@ def to_player_rows(winners: DataFrame) -> DataFrame:
     types = {f.name: f.dataType for f in schemas.PLAYERS.fields}
     return winners.select("source", "source_id", "name", "position", F.col("team_id").alias("team"),
                           *[F.lit(None).cast(types[c]).alias(c) for c in bio])
+
+
+def _landed(spark: SparkSession, root: str, bucket: str) -> DataFrame:
+    return provider_records(raw_lines(spark, root, [bucket])).select("source_id", "name", "position", "team_id",
+                                                                    "source")
+
+
+def read_espn_players(spark: SparkSession, root: str) -> DataFrame:
+    """ESPN player records landed under ``<root>/raw-espn-data/``, one row per record line."""
+    return _landed(spark, root, "raw-espn-data")
+
+
+def read_nfl_players(spark: SparkSession, root: str) -> DataFrame:
+    """NFL player records landed under ``<root>/raw-nfl-data/``, one row per record line."""
+    return _landed(spark, root, "raw-nfl-data")
+
+
+def read_sleeper_players(spark: SparkSession, root: str) -> DataFrame:
+    """Sleeper player records landed under ``<root>/raw-sleeper-data/``, one row per entry of each player map."""
+    return _landed(spark, root, "raw-sleeper-data")

@@ -52,3 +52,4 @@ def read_objects(spark: SparkSession, root: str) -> DataFrame:
     newest = Window.partitionBy("bucket", "object_key").orderBy(F.col("landing").desc())
     return (landed.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") == 1)
             .select("bucket", "object_key", "payload"))
+

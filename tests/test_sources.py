@@ -55,3 +55,26 @@ def test_snapshot_tables_replace_only_changed_seasons(spark):
     current = snapshots.read_current(spark, warehouse, "player_stats", "season")
     assert sorted((r.stat_id, r.season) for r in current.collect()) == [(0, 2024), (1, 2024), (9, 2025)]
     assert len(os.listdir(os.path.join(warehouse, "player_stats"))) == 2
+
+
+def test_provider_readers_and_missing_tables(spark, sf001):
+    from fieldhouse.plans.daily import create_missing_tables
+
+    root = tempfile.mkdtemp(prefix="raw-providers-")
+    table = jobs.Tables(spark, sf001).raw_zone_lines
+    for bucket in raw_zone.BUCKETS:
+        key = table.where(F.col("bucket") == bucket).select("object_key").orderBy("object_key").first()[0]
+        os.makedirs(os.path.dirname(os.path.join(root, bucket, key)), exist_ok=True)
+        rows = (table.where((F.col("bucket") == bucket) & (F.col("object_key") == key))
+                .dropDuplicates(["line_no"]).orderBy("line_no").collect())
+        with open(os.path.join(root, bucket, key), "w") as fh:
+            fh.write("\n".join(r.body for r in rows))
+    for reader, source in [(players.read_espn_players, "espn"), (players.read_nfl_players, "nfl"),
+                           (players.read_sleeper_players, "sleeper")]:
+        df = reader(spark, root)
+        assert df.count() > 0 and {r.source for r in df.select("source").distinct().collect()} == {source}
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    created = create_missing_tables(spark, warehouse, "20260101T000000-a")
+    assert len(created) == 9
+    assert create_missing_tables(spark, warehouse, "20260102T000000-b") == []
+    assert snapshots.read_current(spark, warehouse, "teams").schema == schemas.TEAMS
