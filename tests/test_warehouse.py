@@ -211,3 +211,29 @@ def test_daily_load_second_run_changes_no_table(spark, tiny):
     for name, before in tables.items():
         after = read_current(spark, target, name, (schemas.PARTITION_COLUMNS.get(name) or [None])[0])
         assert_second_run_is_noop(before.select(*after.columns), after, [0])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_accepted_plus_rejected_messages_equal_all_messages(spark, folder):
+    import os
+
+    from tests.conftest import data_root
+
+    root = os.path.join(data_root(), folder)
+    messages = jobs.Tables(spark, root).feed_messages
+    key = ["topic", "kafka_partition", "kafka_offset"]
+    everything = messages.select(*key).distinct()
+    stats = feeds.route_player_stats(feeds.decode_envelopes(messages, ["player-stats"])).select(
+        F.lit("player-stats").alias("topic"), "kafka_partition", "kafka_offset")
+    injury_topic = feeds.decode_envelopes(messages, ["player-injuries"])
+    injuries = (injury_topic.where((F.col("source") == "sleeper") & (F.col("type") == "injuries"))
+                .where(F.coalesce(F.json_array_length("data"), F.size(F.json_object_keys("data")), F.lit(0)) > 0)
+                .select(*key))
+    leagues = feeds.decode_envelopes(messages, ["fantasy-transactions"]).select(*key)
+    events = feeds.game_events(messages).select(F.lit("game-events").alias("topic"), "kafka_partition",
+                                                "kafka_offset")
+    accepted = stats.unionByName(injuries).unionByName(leagues).unionByName(events)
+    rejected = feeds.message_rejects(messages).select(*key)
+    assert accepted.join(rejected, key, "inner").count() == 0
+    assert accepted.count() + rejected.count() == everything.count()
+    assert accepted.unionByName(rejected).distinct().count() == everything.count()
