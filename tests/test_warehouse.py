@@ -115,10 +115,16 @@ def test_games_resolve_match_and_upsert(spark):
     assert_second_run_is_noop(out, warehouse.upsert_games(out, resolved, AS_OF), [0])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,key", [("upsert_player_stats", "stat_id"), ("upsert_projections", "projection_id"),
                                       ("upsert_players", "player_id"), ("upsert_games", "game_id"),
                                       ("upsert_injuries", "injury_id"), ("ensure_teams", "team_id")])
-def test_loads_over_the_tables(spark, sf001, name, key):
+def test_loads_over_the_tables(spark, folder, name, key):
+    import os
+
+    from tests.conftest import data_root
+
+    sf001 = os.path.join(data_root(), folder)
     t = jobs.Tables(spark, sf001)
     target = getattr(t, {"upsert_player_stats": "player_stats", "upsert_projections": "projections",
                          "upsert_players": "players", "upsert_games": "games", "upsert_injuries": "injuries",
