@@ -23,25 +23,30 @@ BatchOutputs = Callable[[DataFrame], dict[str, DataFrame]]
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                     starting_offsets: str = "earliest") -> DataFrame:
+                     starting_offsets: str = "earliest", max_offsets_per_trigger: int = 5_000_000) -> DataFrame:
     """A topic as a stream of ``topic, kafka_partition, kafka_offset, kafka_ts, value`` rows.
 
     Needs the Kafka connector on the classpath; offsets resume from the
     streaming checkpoint, and ``starting_offsets`` applies to the first run.
+    Each micro-batch takes at most ``max_offsets_per_trigger`` messages, so a
+    long backlog is worked off in bounded batches.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+           .option("subscribe", topic).option("startingOffsets", starting_offsets)
+           .option("maxOffsetsPerTrigger", str(max_offsets_per_trigger)).load())
     return raw.selectExpr("topic", "partition AS kafka_partition", "offset AS kafka_offset",
                           "timestamp AS kafka_ts", "CAST(value AS STRING) AS value")
 
 
 def read_message_files(spark: SparkSession, folder: str, glob: str = "feed_messages.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed topic messages (Parquet files with the message columns) as a stream."""
-    reader = spark.readStream.schema(schemas.FEED_MESSAGES).option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+                       max_files_per_trigger: int = 1000) -> DataFrame:
+    """Landed topic messages (Parquet files with the message columns) as a stream.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files, so a
+    backlog is worked off in bounded batches (``availableNow`` runs them all).
+    """
+    return (spark.readStream.schema(schemas.FEED_MESSAGES).option("pathGlobFilter", glob)
+            .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder))
 
 
 def write_kafka_topic(envelopes: DataFrame, bootstrap_servers: str, checkpoint: str) -> StreamingQuery:
