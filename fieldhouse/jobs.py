@@ -410,7 +410,7 @@ def daily_warehouse_load(spark: SparkSession, root: str, as_of: dt.datetime = DE
 # --- streams ----------------------------------------------------------------
 
 # Version of the stream output layout; a new layout never resumes an older checkpoint.
-STREAM_LAYOUT = "v4"
+STREAM_LAYOUT = "v5"
 
 
 def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:

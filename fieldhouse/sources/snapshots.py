@@ -5,7 +5,9 @@ reading, so every load writes a new folder and nothing is deleted:
 
 * dimension tables: ``<warehouse>/<table>/snapshot=<id>/``; the newest id is current
 * fact tables: ``<warehouse>/<table>/snapshot=<id>/season=<s>/`` holding only the
-  seasons that load changed; each season's newest snapshot is current
+  seasons that load changed; each season's newest snapshot is current. A
+  snapshot holding every partition ends in ``.full``; readers start from the
+  newest full snapshot, so ``compact`` bounds what a read has to list
 
 Snapshot ids sort by load time, so "newest" is the largest name. Old
 snapshots stay readable for audit and rollback; removing them is an
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from fieldhouse.sources.tables import path_exists
 
 
+FULL = ".full"
+
+
 def snapshot_id(as_of: dt.datetime) -> str:
     return f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
@@ -52,7 +57,8 @@ def _children(spark: SparkSession, path: str, prefix: str, complete: bool = Fals
 def write_snapshot(df: DataFrame, warehouse: str, name: str, snap: str,
                    partition_by: list[str] | None = None, changed: DataFrame | None = None) -> str:
     """Write a new snapshot of table ``name``; with ``changed`` only those partitions are written."""
-    path = f"{warehouse.rstrip('/')}/{name}/snapshot={snap}"
+    full = not partition_by or changed is None
+    path = f"{warehouse.rstrip('/')}/{name}/snapshot={snap}{FULL if full else ''}"
     rows = df
     if partition_by and changed is not None:
         values = changed.select(*[F.col(c).alias(f"_changed_{c}") for c in partition_by]).distinct()
@@ -77,6 +83,8 @@ def read_current(spark: SparkSession, warehouse: str, name: str, partition_col:
         raise FileNotFoundError(f"no snapshot of {name} under {warehouse}")
     if partition_col is None:
         return spark.read.parquet(f"{base}/{snaps[-1]}")
+    fulls = [i for i, s in enumerate(snaps) if s.endswith(FULL)]
+    snaps = snaps[fulls[-1]:] if fulls else snaps
     newest: dict[str, str] = {}
     held: dict[str, int] = {}
     for snap in snaps:
@@ -99,6 +107,16 @@ def read_current(spark: SparkSession, warehouse: str, name: str, partition_col:
     return out
 
 
+def compact(spark: SparkSession, warehouse: str, name: str, partition_col: str, snap: str) -> str:
+    """Write the current state of a partitioned snapshot table as one full snapshot.
+
+    Later reads list only this snapshot and the ones after it; earlier
+    snapshots stay on storage until an operator's retention job removes them.
+    """
+    current = read_current(spark, warehouse, name, partition_col)
+    return write_snapshot(current.repartition(partition_col), warehouse, name, snap, [partition_col])
+
+
 def load_counts(df: DataFrame, as_of: dt.datetime, name: str) -> tuple[DataFrame, Observation]:
     """Attach row, insert and update counters that fill in when ``df`` is written."""
     obs = Observation(name)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldhouse.plans import feeds
 from fieldhouse.plans.warehouse import INJURY_ORDER, apply_injury_outcomes
-from fieldhouse.sources.snapshots import has_snapshot, read_current, write_snapshot
+from fieldhouse.sources.snapshots import compact, has_snapshot, read_current, write_snapshot
 from fieldhouse.streaming.sinks import completed_attempts, read_sink, start_epoch_sink
 
 _REPORT = T.StructType([T.StructField(n, t) for n, t in [
@@ -89,16 +89,22 @@ def upsert_injury_state(batch_outcome: DataFrame, state_root: str, snap: str) ->
 
 
 def start_injury_stream(messages: DataFrame, players: DataFrame, out: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Fold the injury topic into the report state under ``out``; rejects go to ``out/rejects``."""
+                        available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
+    """Fold the injury topic into the report state under ``out``; rejects go to ``out/rejects``.
+
+    Every ``compact_every`` micro-batches the state is rewritten as one full
+    snapshot, which bounds the listing a later read does.
+    """
     spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         outcomes, rejects = batch_outcomes(batch, players)
         outcomes = outcomes.persist()
         if not outcomes.isEmpty():
-            upsert_injury_state(outcomes, out, f"{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+            upsert_injury_state(outcomes, out, f"{batch_id:012d}-a-{uuid.uuid4().hex[:8]}")
         outcomes.unpersist()
+        if compact_every and batch_id % compact_every == compact_every - 1 and has_snapshot(spark, out, STATE_TABLE):
+            compact(spark, out, STATE_TABLE, STATE_PARTITION, f"{batch_id:012d}-c-{uuid.uuid4().hex[:8]}")
         epoch = f"{out}/rejects/epoch={batch_id}"
         if not completed_attempts(spark, epoch):
             rejects.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")

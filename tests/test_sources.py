@@ -78,3 +78,21 @@ def test_provider_readers_and_missing_tables(spark, sf001):
     assert len(created) == 9
     assert create_missing_tables(spark, warehouse, "20260102T000000-b") == []
     assert snapshots.read_current(spark, warehouse, "teams").schema == schemas.TEAMS
+
+
+def test_compaction_keeps_the_current_state(spark):
+    warehouse = tempfile.mkdtemp(prefix="warehouse-")
+    base = {f.name: None for f in schemas.PLAYER_STATS.fields}
+
+    def rows(items):
+        return spark.createDataFrame([{**base, "stat_id": i, "season": s} for i, s in items], schemas.PLAYER_STATS)
+
+    snapshots.write_snapshot(rows([(1, 2024), (2, 2025)]), warehouse, "player_stats", "20260101T000000-a", ["season"])
+    changed = spark.createDataFrame([(2025,)], "season int")
+    snapshots.write_snapshot(rows([(3, 2025)]), warehouse, "player_stats", "20260102T000000-b", ["season"], changed)
+    before = sorted((r.stat_id, r.season) for r in snapshots.read_current(spark, warehouse, "player_stats", "season").collect())
+    snapshots.compact(spark, warehouse, "player_stats", "season", "20260103T000000-c")
+    after = sorted((r.stat_id, r.season) for r in snapshots.read_current(spark, warehouse, "player_stats", "season").collect())
+    assert before == after == [(1, 2024), (3, 2025)]
+    names = sorted(os.listdir(os.path.join(warehouse, "player_stats")))
+    assert names[0].endswith(".full") and names[-1].endswith(".full") and len(names) == 3
