@@ -58,10 +58,14 @@ def test_injury_stream_split_and_restart_equal_batch(spark, sf001):
     players = jobs.Tables(spark, sf001).players
     # The first run sees half of the landed files and stops; later runs resume from the same checkpoint.
     _split_feed(spark, sf001, 6, seed=3, folder=folder, only={3, 4, 5})
-    consumers.start_injury_stream(_one_file_per_trigger(spark, folder), players, out, ckpt).awaitTermination()
+    consumers.start_injury_stream(_one_file_per_trigger(spark, folder), players, out, ckpt,
+                                  compact_every=2).awaitTermination()
     _split_feed(spark, sf001, 6, seed=3, folder=folder, only={0, 1, 2})
-    consumers.start_injury_stream(_one_file_per_trigger(spark, folder), players, out, ckpt).awaitTermination()
-    consumers.start_injury_stream(_one_file_per_trigger(spark, folder), players, out, ckpt).awaitTermination()
+    consumers.start_injury_stream(_one_file_per_trigger(spark, folder), players, out, ckpt,
+                                  compact_every=2).awaitTermination()
+    consumers.start_injury_stream(_one_file_per_trigger(spark, folder), players, out, ckpt,
+                                  compact_every=2).awaitTermination()
+    assert any(n.endswith(".full") for n in os.listdir(os.path.join(out, consumers.STATE_TABLE)))
     got = consumers.injuries_after_stream(spark, jobs.Tables(spark, sf001).injuries, out, AS_OF)
     _same(got, _expected_injuries(spark, sf001))
     rejects = read_sink(spark, out, "rejects", feeds.message_rejects(jobs.Tables(spark, sf001).feed_messages).schema)
