@@ -62,7 +62,8 @@ def publish_envelopes(envelopes: DataFrame, bootstrap_servers: str) -> None:
 
 
 def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpoint: str,
-                     available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                     available_now: bool = True, processing_time: str | None = None,
+                     output_mode: str = "append") -> StreamingQuery:
     """Run ``outputs`` on every micro-batch and write each result under its epoch folder."""
     spark = stream.sparkSession
 
@@ -73,7 +74,8 @@ def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpo
                 continue
             df.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
