@@ -11,6 +11,7 @@ Parameter values are read as integers when they look like integers, else as text
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from fieldhouse import jobs
@@ -26,7 +27,8 @@ def parse_params(items: list[str]) -> dict:
     params = {}
     for item in items:
         key, _, value = item.partition("=")
-        params[key] = int(value) if value.lstrip("-").isdigit() else value
+        params[key] = (dt.datetime.fromisoformat(value) if key == "as_of"
+                       else int(value) if value.lstrip("-").isdigit() else value)
     return params
 
 

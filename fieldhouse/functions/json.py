@@ -11,8 +11,13 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 
 
 def is_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object, false for arrays, scalars, malformed text and null."""
-    return F.json_object_keys(text).isNotNull()
+    """True when ``text`` is a JSON object, false for arrays, scalars, malformed text and null.
+
+    ``json_object_keys`` alone accepts single quotes and text after the object; as the only element of an array,
+    the text has to be strict JSON from end to end.
+    """
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.json_object_keys(text).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
 
 
 def is_array(text: Column) -> Column:
@@ -24,6 +29,16 @@ def payload_size(text: Column) -> Column:
     return F.coalesce(F.json_array_length(text), F.size(F.json_object_keys(text)), F.lit(0))
 
 
+def payload_text(value: Column, data: Column) -> Column:
+    """``data``, the member of that name in the JSON object ``value``, as JSON text.
+
+    JSON readers return a text member without its quotes; here it gets them back.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.data", "variant"))
+    quoted = F.regexp_extract(F.to_json(F.struct(data.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
+    return F.when(kind == "STRING", quoted).otherwise(data)
+
+
 def iso_timestamp(text: Column) -> Column:
     """Parse an ISO-8601 text as a UTC timestamp; anything else gives null.
 

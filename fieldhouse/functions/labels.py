@@ -10,12 +10,12 @@ def plain_number(value: Column) -> Column:
     """Print a double in plain decimal without a trailing ``.0``: 250.0 -> '250', 1.5 -> '1.5'.
 
     Spark prints large and tiny doubles in scientific notation (1.0E7), so those
-    go through a decimal cast before trailing zeros are stripped.
+    are formatted with all the places that a double can have, then stripped of trailing zeros.
     """
     text = value.cast("string")
-    via_decimal = F.regexp_replace(value.try_cast("decimal(38,12)").cast("string"), r"\.?0+$", "")
+    plain = F.regexp_replace(F.format_string("%.340f", value), r"\.?0+$", "")
     return (F.when(value.isNull(), F.lit(None))
-            .when(text.rlike("[eE]"), via_decimal)
+            .when(text.rlike("[eE]"), plain)
             .otherwise(F.regexp_replace(text, r"\.0$", "")))
 
 

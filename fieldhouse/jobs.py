@@ -9,13 +9,12 @@ write (snapshots, raw-zone objects, stream checkpoints) write under
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse import schemas
 from fieldhouse.plans import analytics, daily, feeds, players, reports, scoring, warehouse
-from fieldhouse.session import fresh_dir, work_root
+from fieldhouse.session import fresh_dir
 from fieldhouse.sources import raw_zone
 from fieldhouse.sources.snapshots import snapshot_id
 from fieldhouse.sources.tables import read_table
@@ -29,6 +28,8 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        # Provider payloads may repeat a member; the last one counts, instead of the whole page being unreadable.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -236,7 +237,7 @@ def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league:
     latest = feeds.land_raw_payloads(_decoded(spark, root), year, league)
     if raw_root is None:
         return latest
-    raw_zone.write_objects(latest, raw_root, snapshot_id(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+    raw_zone.write_objects(latest, raw_root, snapshot_id())
     return raw_zone.read_objects(spark, raw_root)
 
 
@@ -409,44 +410,40 @@ def daily_warehouse_load(spark: SparkSession, root: str, as_of: dt.datetime = DE
 
 # --- streams ----------------------------------------------------------------
 
-# Version of the stream output layout; a new layout never resumes an older checkpoint.
-STREAM_LAYOUT = "v5"
-
-
-def _stream_dirs(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
-    """Output and checkpoint folders of one consumer over one message folder; a rerun resumes from them."""
-    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    base = f"{work_root(spark)}/streams/{STREAM_LAYOUT}/{name}/{tag}"
+def _stream_dirs(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders of one consumer: those under ``state`` to resume there, else new ones."""
+    base = f"{state.rstrip('/')}/{name}" if state else fresh_dir(spark, f"streams/{name}")
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _appended(spark: SparkSession, root: str, name: str, outputs, table: str) -> DataFrame:
+def _appended(spark: SparkSession, root: str, name: str, outputs, table: str, state: str | None) -> DataFrame:
     """Run an appending consumer to the end of the landed messages; its table, each message once."""
-    out, checkpoint = _stream_dirs(spark, name, root)
+    out, checkpoint = _stream_dirs(spark, name, state)
     query = start_epoch_sink(read_message_files(spark, root), outputs, out, checkpoint, available_now=True)
     query.awaitTermination()
     schema = outputs(spark.createDataFrame([], schemas.FEED_MESSAGES))[table].schema
     return consumers.appended(spark, out, table, schema, ["kafka_partition", "kafka_offset"])
 
 
-def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         state: str | None = None) -> DataFrame:
     """Consume the injury topic to the end of what has landed, then return the injuries table."""
     t = Tables(spark, root)
-    out, checkpoint = _stream_dirs(spark, "injury_upsert", root)
+    out, checkpoint = _stream_dirs(spark, "injury_upsert", state)
     consumers.start_injury_stream(read_message_files(spark, root), t.players, out, checkpoint).awaitTermination()
     return consumers.injuries_after_stream(spark, t.injuries, out, as_of)
 
 
-def stream_player_stat_messages(spark: SparkSession, root: str) -> DataFrame:
+def stream_player_stat_messages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Consume the stats topic; every routed message with its payload summary."""
-    return _appended(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed")
+    return _appended(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed", state)
 
 
-def stream_game_events(spark: SparkSession, root: str) -> DataFrame:
+def stream_game_events(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Consume the game-events topic; every event with type, game and time."""
-    return _appended(spark, root, "game_events", consumers.game_event_batch_outputs, "events")
+    return _appended(spark, root, "game_events", consumers.game_event_batch_outputs, "events", state)
 
 
-def stream_fantasy_transactions(spark: SparkSession, root: str) -> DataFrame:
+def stream_fantasy_transactions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Consume the league topic; every league or team-list message with its league."""
-    return _appended(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions")
+    return _appended(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions", state)

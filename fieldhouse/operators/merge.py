@@ -36,6 +36,7 @@ class Upsert:
     updates: list[str]
     schema: T.StructType
     scope: list[str] | None = None
+    null_keys: bool = False  # keep incoming rows whose key has a null part; null then matches null
 
     def __post_init__(self) -> None:
         if self.scope and not set(self.scope) <= set(self.keys):
@@ -49,6 +50,12 @@ def _all_present(cols: list[str]) -> Column:
     return cond
 
 
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys``, with null equal to null: fields of structs compare that way."""
+    renamed = right.select(F.struct(*keys).alias("_right"), *[c for c in right.columns if c not in keys])
+    return left.join(renamed, F.struct(*[left[c] for c in keys]) == F.col("_right"), how).drop("_right")
+
+
 def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datetime) -> DataFrame:
     """Apply ``incoming`` (one row per key, target column names) to ``target``; returns the new table.
 
@@ -62,16 +69,16 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
     work_root(target.sparkSession)
     # The input feeds several joins; a reliable checkpoint (in the shared checkpoint folder) computes it
     # once, and a lost executor re-reads it instead of recomputing the input's whole lineage.
-    incoming = incoming.where(_all_present(spec.keys)).checkpoint()
+    incoming = (incoming if spec.null_keys else incoming.where(_all_present(spec.keys))).checkpoint()
     start = max_id(target, spec.id_col)
     untouched = None
     if spec.scope:
         touched = incoming.select(*spec.scope).distinct()
-        untouched = target.join(touched, spec.scope, "left_anti")
-        target = target.join(touched, spec.scope, "left_semi")
+        untouched = _join(target, touched, spec.scope, "left_anti")
+        target = _join(target, touched, spec.scope, "left_semi")
     hits = incoming.select(*spec.keys, *[F.col(c).alias(f"_in_{c}") for c in spec.updates],
                            F.lit(True).alias("_hit"))
-    joined = target.join(hits, spec.keys, "left")
+    joined = _join(target, hits, spec.keys, "left")
     updated = []
     for f in spec.schema.fields:
         if f.name in spec.updates:
@@ -82,8 +89,7 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
             updated.append(F.col(f.name))
     kept = joined.select(*updated)
 
-    existing_keys = target.select(*spec.keys).where(_all_present(spec.keys))
-    fresh = incoming.join(existing_keys, spec.keys, "left_anti")
+    fresh = _join(incoming, target.select(*spec.keys), spec.keys, "left_anti")
     numbered = assign_ids(fresh, spec.keys, spec.id_col, start)
     inserted = numbered.select(*[
         (stamp if f.name in ("created_at", "updated_at")

@@ -57,7 +57,8 @@ def create_missing_tables(spark: SparkSession, warehouse_root: str, snap: str, s
 def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root: str, as_of: dt.datetime,
                          year: int = 2026, start_week: int = 10, season: int = 2025) -> DataFrame:
     """Run the daily batch; returns one summary row per step with the rows written, inserted and updated."""
-    snap = snapshot_id(as_of)
+    created = snapshot_id()
+    snap = snapshot_id()  # the load of a table that was just created replaces the empty one
     inputs = {n: read_table(spark, inputs_root, n)
               for n in ["raw_zone_lines", "unified_games", "stat_lines", "feed_messages"]}
     summary: list[tuple] = []
@@ -80,8 +81,8 @@ def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root:
         return read_current(spark, warehouse_root, name, part[0] if part else None)
 
     # 1. missing tables
-    for name in create_missing_tables(spark, warehouse_root, snap, inputs_root):
-        summary.append(("create", name, 0, 0, 0, f"{warehouse_root}/{name}/snapshot={snap}"))
+    for name in create_missing_tables(spark, warehouse_root, created, inputs_root):
+        summary.append(("create", name, 0, 0, 0, f"{warehouse_root}/{name}/snapshot={created}"))
 
     # 2. unified players and their result sets
     lines = inputs["raw_zone_lines"]

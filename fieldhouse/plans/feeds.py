@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldhouse import schemas
 from fieldhouse.functions.feeds import STATS_ROUTES, TOPIC_OF_KIND, field_or_unknown, kind_lookup, \
     raw_key_fields_present, raw_object_key
-from fieldhouse.functions.json import iso_timestamp, is_array, is_object, payload_size, utc_date
+from fieldhouse.functions.json import iso_timestamp, is_array, is_object, payload_size, payload_text, utc_date
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 CONSUMED_TOPICS = ["player-stats", "player-injuries", "fantasy-transactions"]
@@ -50,7 +50,7 @@ def _envelopes(messages: DataFrame) -> DataFrame:
                     F.col("_env.offset").alias("page_offset"), F.col("_env.limit").alias("page_limit"),
                     F.col("_env.count").alias("page_count"), F.col("_env.player_id").alias("player_id"),
                     F.col("_env.league_id").alias("league_id"), F.col("_env.league_key").alias("league_key"),
-                    F.col("_env.data").alias("data")))
+                    payload_text(F.col("value"), F.col("_env.data")).alias("data")))
 
 
 def decode_envelopes(messages: DataFrame, topics: list[str] | None = None, dedupe: bool = True) -> DataFrame:
@@ -284,7 +284,8 @@ def feed_message_counts(messages: DataFrame) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("_copies"), F.any_value("value").alias("value"),
                         F.any_value("kafka_ts").alias("kafka_ts")))
     obj = is_object(F.col("value"))
-    records = F.when(obj, payload_size(F.get_json_object(F.col("value"), "$.data"))).otherwise(F.lit(0))
+    data = payload_text(F.col("value"), F.get_json_object(F.col("value"), "$.data"))
+    records = F.when(obj, payload_size(data)).otherwise(F.lit(0))
     return (per_message.groupBy("topic", utc_date(F.col("kafka_ts")).alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(F.col("_copies") - 1).alias("redeliveries"),
                  F.sum(F.when(obj, 0).otherwise(1)).cast("bigint").alias("malformed"),
@@ -343,12 +344,13 @@ def message_rejects(messages: DataFrame, decoded: DataFrame | None = None) -> Da
     rows = distinct_messages(messages)
     env = F.from_json(F.col("value"), "source string, type string, data string")
     source, type_ = F.col("_env.source"), F.col("_env.type")
-    data = F.col("_env.data")
+    data = payload_text(F.col("value"), F.col("_env.data"))
+    empty = F.coalesce(data.rlike(r"^\s*(null|\[\s*\]|\{\s*\})\s*$"), F.lit(True))
     payload_topic = F.col("topic").isin("player-stats", "player-injuries")
     known_stats = kind_lookup(STATS_ROUTES, source, type_).isNotNull()
     known_injury = (source == "sleeper") & (type_ == "injuries")
     reason = (F.when(~is_object(F.col("value")), F.lit("malformed"))
-              .when(payload_topic & (payload_size(data) == 0), F.lit("empty"))
+              .when(payload_topic & empty, F.lit("empty"))
               .when((F.col("topic") == "player-stats") & ~F.coalesce(known_stats, F.lit(False)), F.lit("unknown_route"))
               .when((F.col("topic") == "player-injuries") & ~F.coalesce(known_injury, F.lit(False)),
                     F.lit("unknown_route")))
@@ -374,9 +376,10 @@ def game_event_summary(events: DataFrame) -> DataFrame:
     Events are counted per (game, type) first, then rolled up per game, so a
     game with a large share of the events is reduced map-side.
     """
+    events = events.withColumn("event_type", F.coalesce("event_type", F.lit("unknown")))
     per_type = events.groupBy("game_id", "event_type").agg(
         F.count(F.lit(1)).alias("_n"), F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"))
-    entry = F.struct(F.coalesce(F.col("event_type"), F.lit("unknown")).alias("k"), F.col("_n").alias("v"))
+    entry = F.struct(F.col("event_type").alias("k"), F.col("_n").alias("v"))
     return per_type.groupBy("game_id").agg(
         F.sum("_n").alias("events"),
         F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("events_by_type"),

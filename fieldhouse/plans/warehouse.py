@@ -129,7 +129,7 @@ def upsert_player_stats(target: DataFrame, stat_lines: DataFrame, as_of: dt.date
     incoming = incoming.withColumnRenamed("position", "position_played")
     # Only stat rows of the games the input touches can match; the rest bypass the merge joins.
     spec = Upsert(keys=keys, id_col="stat_id", updates=["value", "fantasy_points"], schema=schemas.PLAYER_STATS,
-                  scope=["game_id"])
+                  scope=["game_id"], null_keys=True)
     return upsert(target, incoming, spec, as_of)
 
 
@@ -175,7 +175,8 @@ def apply_injury_outcomes(target: DataFrame, outcomes: DataFrame, as_of: dt.date
         *keys, F.col("first.injury_type").alias("injury_type"), F.col("first.body_part").alias("body_part"),
         F.col("last.practice_status").alias("practice_status"), F.col("last.game_status").alias("game_status"),
         F.col(f"{notes_from}.notes").alias("notes"))
-    spec = Upsert(keys=keys, id_col="injury_id", updates=update_cols, schema=schemas.INJURIES, scope=["report_date"])
+    spec = Upsert(keys=keys, id_col="injury_id", updates=update_cols, schema=schemas.INJURIES, scope=["report_date"],
+                  null_keys=True)
     return upsert(target, incoming, spec, as_of)
 
 

@@ -9,7 +9,7 @@ reading, so every load writes a new folder and nothing is deleted:
   snapshot holding every partition ends in ``.full``; readers start from the
   newest full snapshot, so ``compact`` bounds what a read has to list
 
-Snapshot ids sort by load time, so "newest" is the largest name. Old
+Snapshot ids sort by the time they were written, so "newest" is the largest name. Old
 snapshots stay readable for audit and rollback; removing them is an
 operator's retention decision.
 """
@@ -17,6 +17,7 @@ operator's retention decision.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,8 +29,9 @@ from fieldhouse.sources.tables import path_exists
 FULL = ".full"
 
 
-def snapshot_id(as_of: dt.datetime) -> str:
-    return f"{as_of:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+def snapshot_id() -> str:
+    """A new id that sorts after all earlier ones, by the time of writing and not by the date a load is for."""
+    return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def _children(spark: SparkSession, path: str, prefix: str, complete: bool = False) -> list[str]:

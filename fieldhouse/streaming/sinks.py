@@ -38,15 +38,16 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
                           "timestamp AS kafka_ts", "CAST(value AS STRING) AS value")
 
 
-def read_message_files(spark: SparkSession, folder: str, glob: str = "feed_messages.parquet",
+def read_message_files(spark: SparkSession, folder: str, glob: str = "{feed_messages.parquet}",
                        max_files_per_trigger: int = 1000) -> DataFrame:
     """Landed topic messages (Parquet files with the message columns) as a stream.
 
     Each micro-batch takes at most ``max_files_per_trigger`` new files, so a
-    backlog is worked off in bounded batches (``availableNow`` runs them all).
+    backlog is worked off in bounded batches (``availableNow`` runs them all). ``glob`` names files of ``folder``, or
+    tables that are folders of part files themselves.
     """
-    return (spark.readStream.schema(schemas.FEED_MESSAGES).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(folder))
+    return (spark.readStream.schema(schemas.FEED_MESSAGES).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(f"{folder.rstrip('/')}/{glob}"))
 
 
 def write_kafka_topic(envelopes: DataFrame, bootstrap_servers: str, checkpoint: str) -> StreamingQuery:
