@@ -89,3 +89,22 @@ def test_feed_times_do_not_depend_on_the_session_zone(spark, sf001):
         assert snapshot() == in_utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_json_objects_are_strict_and_text_data_keeps_its_quotes(spark):
+    from pyspark.sql import functions as F
+    from fieldhouse.functions.json import is_object, payload_text
+    rows = [('{"data":"[1,2]"}', True, '"[1,2]"'), ("{'data':1}", False, None), ('{"data":1} x', False, None),
+            ('{"data":[1]}', True, "[1]"), ("[1]", False, None)]
+    df = spark.createDataFrame(rows, "value string, object boolean, data string")
+    found = df.select(is_object(F.col("value")).alias("o"), "object", "data",
+                      payload_text(F.col("value"), F.get_json_object("value", "$.data")).alias("d")).collect()
+    assert all(bool(r.o) == r.object and (not r.object or r.d == r.data) for r in found)
+
+
+def test_numbers_print_all_their_digits(spark):
+    from pyspark.sql import functions as F
+    from fieldhouse.functions.labels import plain_number
+    df = spark.createDataFrame([(1e-13,), (1e27,), (250.0,), (0.0000123456789012,)], "v double")
+    assert [r[0] for r in df.select(plain_number(F.col("v"))).collect()] == [
+        "0.0000000000001", "1" + "0" * 27, "250", "0.0000123456789012"]

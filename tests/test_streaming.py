@@ -103,3 +103,10 @@ def test_append_consumers_count_each_message_once(spark, sf001, name, outputs, t
     expected = batch(jobs.Tables(spark, sf001).feed_messages)
     got = read_sink(spark, out, table, expected.schema).dropDuplicates(["kafka_partition", "kafka_offset"])
     _same(got, expected)
+
+
+def test_a_message_table_may_be_a_folder_of_part_files(spark, tiny, tmp_path):
+    from fieldhouse import jobs
+    messages = spark.read.parquet(f"{tiny}/feed_messages.parquet")
+    messages.repartition(3).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    assert jobs.stream_game_events(spark, str(tmp_path)).count() == jobs.stream_game_events(spark, tiny).count() > 0
