@@ -116,14 +116,18 @@ def find_player(spark: SparkSession, root: str, label: str | None = None) -> Dat
 def projection_listing(spark: SparkSession, root: str, season: int = 2025, week: int = 5,
                        position: str = "All") -> DataFrame:
     """Every projection row of the week after ``week``, best points first."""
+    return reports.projection_listing(_next_week_projections(spark, root, season, week, position))
+
+
+def _next_week_projections(spark: SparkSession, root: str, season: int, week: int, position: str) -> DataFrame:
     t = Tables(spark, root)
-    return reports.projection_listing(t.projections, t.players, t.teams, season, week, position)
+    return reports.next_week_projections(t.projections, t.players, t.teams, season, week, position)
 
 
 def projection_comparison(spark: SparkSession, root: str, season: int = 2025, week: int = 5,
                           position: str = "All", sources: list[str] | None = None) -> DataFrame:
     """Next week's projections pivoted to one mean per source, with their consensus."""
-    return reports.projection_comparison(projection_listing(spark, root, season, week, position), sources)
+    return reports.projection_comparison(_next_week_projections(spark, root, season, week, position), sources)
 
 
 def top_projections(spark: SparkSession, root: str, season: int = 2025, week: int = 5,

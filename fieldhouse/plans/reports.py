@@ -172,17 +172,21 @@ def find_player(players: DataFrame, label: str) -> DataFrame:
 
 # --- projections ------------------------------------------------------------
 
-def projection_listing(projections: DataFrame, players: DataFrame, teams: DataFrame, season: int = 2025,
-                       week: int = 5, position: str = ALL) -> DataFrame:
-    """Every projection row of the week after ``week`` with player, team and source, best points first."""
+def next_week_projections(projections: DataFrame, players: DataFrame, teams: DataFrame, season: int = 2025,
+                          week: int = 5, position: str = ALL) -> DataFrame:
+    """Every projection row of the week after ``week`` with player, team and source, in no order."""
     target = upcoming_week(week)
     rows = for_period(projections, season, target).select(
         "player_id", "source", "projected_points", "stat_category", "projected_value")
     dim = player_dimension(for_position(players, position), teams)
     return (rows.join(dim, "player_id")
             .select("player_name", "position", "team", "source", "projected_points", "stat_category",
-                    "projected_value")
-            .orderBy(F.col("projected_points").desc_nulls_first(), F.col("player_name").asc_nulls_last()))
+                    "projected_value"))
+
+
+def projection_listing(next_week: DataFrame) -> DataFrame:
+    """Next week's projection rows, best points first."""
+    return next_week.orderBy(F.col("projected_points").desc_nulls_first(), F.col("player_name").asc_nulls_last())
 
 
 def consensus(columns: list[str]) -> Column:
@@ -192,10 +196,10 @@ def consensus(columns: list[str]) -> Column:
     return F.when(present > 0, total / present)
 
 
-def projection_comparison(listing: DataFrame, sources: list[str] | None = None) -> DataFrame:
+def projection_comparison(next_week: DataFrame, sources: list[str] | None = None) -> DataFrame:
     """One column per source with its mean projected points, plus their consensus ``avg_projection``."""
     sources = sources or DEFAULT_SOURCES
-    kept = listing.where(F.col("player_name").isNotNull() & F.col("position").isNotNull()
+    kept = next_week.where(F.col("player_name").isNotNull() & F.col("position").isNotNull()
                          & F.col("team").isNotNull() & F.col("projected_points").isNotNull()
                          & F.col("source").isin(*sources))
     pivoted = kept.groupBy(*GROUP_KEYS).pivot("source", sources).agg(F.avg("projected_points"))

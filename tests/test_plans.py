@@ -52,3 +52,8 @@ def test_report_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(jobs.team_performance(spark, sf001))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "player_stats" in line]
     assert scans and all("stat_type" not in line and "created_at" not in line for line in scans)
+
+
+def test_projection_pivot_has_no_sorted_input(spark, sf001):
+    text = plan_text(jobs.projection_comparison(spark, sf001))
+    assert "projected_points DESC" not in text and "Sort [" not in text.split("== Physical Plan ==")[0]
