@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -52,3 +53,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = (large.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                  .union(lowest))
         edges = written(small.distinct(), "components")
+
+
+def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Callable[[DataFrame], DataFrame],
+                    most_centres: int = 1) -> DataFrame:
+    """Components (``node``, ``root``) of the links among nodes that share a bucket, without trying all pairs.
+
+    ``buckets`` has a row per ``node`` and bucket (the columns ``key``), and whatever ``alike`` compares: a condition on a
+    row and the centre ``c`` of its bucket that every link meets. ``confirm`` gets candidates (``a``, ``b``) and returns the
+    links among them. A star tests its members against the centre only. Buckets of more than two nodes that still hold
+    several components therefore get other centres in each further round, drawn at random, until a round finds no link.
+    A round has twice as many centres as the one before, up to ``most_centres``.
+    """
+    values = [name for name in buckets.columns if name not in key]
+    links, roots, turn = None, None, 0
+    while True:
+        root = F.col("node") if roots is None else F.coalesce("root", "node")
+        members = (buckets if roots is None else buckets.join(roots, "node", "left")).withColumn("root", root)
+        draws = [F.xxhash64("node", *key, F.lit(turn), F.lit(i)) if turn else F.lit(0) for i in range(min(2 ** turn, most_centres))]
+        drawn = F.array(*[F.min(F.struct(draw.alias("draw"), *values, "root")) for draw in draws])
+        centres = (members.groupBy(*key).agg(drawn.alias("c"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+                   .where("low < high" if turn == 0 else "low < high and n > 2").withColumn("c", F.explode("c")))
+        pairs = (members.join(centres.select(*key, "c"), key).where("root <> c.root").where(alike)
+                 .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
+        found = written(confirm(written(pairs, "stars")), "stars")
+        if links is not None and found.isEmpty():
+            return roots
+        links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
+        roots, turn = connected_components(links), turn + 1

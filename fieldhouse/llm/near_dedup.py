@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.llm.common import connected_components, written
+from fieldhouse.llm.common import star_components, written
 
 BANDS, ROWS = 32, 4  # a pair of similarity 0.8 misses all bands once in 20 million times
 BINS = BANDS * ROWS
@@ -126,31 +126,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _link(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of the confirmed links, as (``node``, ``root``).
-
-    A star tests its members against the centre only. Buckets that still hold several components therefore get
-    another centre in each further round, drawn at random, until a round finds no link.
-    """
-    links, roots, turn = None, None, 0
-    while True:
-        if roots is None:
-            members, centre = buckets.withColumn("root", F.col("node")), F.struct("node", "size", "root")
-        else:
-            members = (buckets.join(roots, "node", "left")
-                       .withColumn("root", F.coalesce("root", "node")))
-            centre = F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("draw"), "node", "size", "root")
-        centres = (members.groupBy("band", "key").agg(F.min(centre).alias("c"), F.min("root").alias("low"),
-                                                      F.max("root").alias("high")).where("low < high"))
-        pairs = (members.join(centres.select("band", "key", "c"), ["band", "key"])
-                 .where(f"root <> c.root and 100 * least(size, c.size) >= {percent} * greatest(size, c.size)")
-                 .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
-        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-        both = F.size(F.array_intersect("sa", "sb"))
-        found = written(written(pairs, "near-dedup").join(left, "a").join(right, "b")
-                        .where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"),
-                        "near-dedup")
-        if links is not None and found.isEmpty():
-            return roots
-        links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
-        roots, turn = connected_components(links), turn + 1
+    """Components of the links confirmed on full shingle sets, as (``node``, ``root``)."""
+    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
+    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+    both = F.size(F.array_intersect("sa", "sb"))
+    similar = 100 * both >= percent * (F.size("sa") + F.size("sb") - both)
+    return star_components(buckets, ["band", "key"], f"100 * least(size, c.size) >= {percent} * greatest(size, c.size)",
+                           lambda pairs: pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"))
