@@ -56,17 +56,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Callable[[DataFrame], DataFrame],
-                    most_centres: int = 1) -> DataFrame:
+                    most_centres: int = 1, least_gain: float = 0.0) -> DataFrame:
     """Components (``node``, ``root``) of the links among nodes that share a bucket, without trying all pairs.
 
     ``buckets`` has a row per ``node`` and bucket (the columns ``key``), and whatever ``alike`` compares: a condition on a
     row and the centre ``c`` of its bucket that every link meets. ``confirm`` gets candidates (``a``, ``b``) and returns the
     links among them. A star tests its members against the centre only. Buckets of more than two nodes that still hold
     several components therefore get other centres in each further round, drawn at random, until a round finds no link.
-    A round has twice as many centres as the one before, up to ``most_centres``.
+    A round has twice as many centres as the one before, up to ``most_centres``. With a
+    ``least_gain``, the search also ends after a round that finds at most this share of the first round's links.
     """
     values = [name for name in buckets.columns if name not in key]
-    links, roots, turn = None, None, 0
+    links, roots, turn, first = None, None, 0, 0
     while True:
         root = F.col("node") if roots is None else F.coalesce("root", "node")
         members = (buckets if roots is None else buckets.join(roots, "node", "left")).withColumn("root", root)
@@ -77,7 +78,11 @@ def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Cal
         pairs = (members.join(centres.select(*key, "c"), key).where("root <> c.root").where(alike)
                  .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
         found = written(confirm(written(pairs, "stars")), "stars")
-        if links is not None and found.isEmpty():
+        gain = found.count()
+        if turn and not gain:
             return roots
         links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
-        roots, turn = connected_components(links), turn + 1
+        roots = connected_components(links)
+        if turn and gain <= least_gain * first:
+            return roots
+        first, turn = first or gain, turn + 1
