@@ -56,7 +56,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Callable[[DataFrame], DataFrame],
-                    most_centres: int = 1, least_gain: float = 0.0) -> DataFrame:
+                    most_centres: int = 1, least_gain: float = 0.0, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components (``node``, ``root``) of the links among nodes that share a bucket, without trying all pairs.
 
     ``buckets`` has a row per ``node`` and bucket (the columns ``key``), and whatever ``alike`` compares: a condition on a
@@ -65,6 +65,9 @@ def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Cal
     several components therefore get other centres in each further round, drawn at random, until a round finds no link.
     A round has twice as many centres as the one before, up to ``most_centres``. With a
     ``least_gain``, the search also ends after a round that finds at most this share of the first round's links.
+
+    A round without links doesn't prove that a bucket has none left. ``settle`` gets the nodes (``node``, ``root``) of the
+    buckets that still hold several components then, and returns candidates among which are all their links.
     """
     values = [name for name in buckets.columns if name not in key]
     links, roots, turn, first = None, None, 0, 0
@@ -80,7 +83,11 @@ def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Cal
         found = written(confirm(written(pairs, "stars")), "stars")
         gain = found.count()
         if turn and not gain:
-            return roots
+            if settle is None:
+                return roots
+            still = written(members.join(centres.select(*key).distinct(), key, "left_semi").select("node", "root").distinct(), "stars")
+            found = written(confirm(written(settle(still), "stars")), "stars")
+            return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
         links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
         roots = connected_components(links)
         if turn and gain <= least_gain * first:
