@@ -56,24 +56,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Callable[[DataFrame], DataFrame],
-                    most_centres: int = 1, least_gain: float = 0.0, settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Components (``node``, ``root``) of the links among nodes that share a bucket, without trying all pairs.
+                    most_centres: int = 1, star_rounds: int | None = None,
+                    settle: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Components (``node``, ``root``) of the links among nodes that share a bucket, mostly without trying all pairs.
 
     ``buckets`` has a row per ``node`` and bucket (the columns ``key``), and whatever ``alike`` compares: a condition on a
     row and the centre ``c`` of its bucket that every link meets. ``confirm`` gets candidates (``a``, ``b``) and returns the
     links among them. A star tests its members against the centre only. Buckets of more than two nodes that still hold
-    several components therefore get other centres in each further round, drawn at random, until a round finds no link.
-    A round has twice as many centres as the one before, up to ``most_centres``. With a
-    ``least_gain``, the search also ends after a round that finds at most this share of the first round's links.
+    several components therefore get other centres in each further round, drawn at random, until a round finds no link or
+    ``star_rounds`` are over. A round has twice as many centres as the one before, up to ``most_centres``.
 
-    A round without links doesn't prove that a bucket has none left. ``settle`` gets the nodes (``node``, ``root``) of the
-    buckets that still hold several components then, and returns candidates among which are all their links.
+    That doesn't prove that a bucket has no links left. Buckets that still hold several components are settled last:
+    ``settle`` gets their nodes (``node``, ``root``) and returns candidates among which are all their links. Without it, all
+    pairs of such a bucket that are ``alike`` and in different components are candidates.
     """
     values = [name for name in buckets.columns if name not in key]
-    links, roots, turn, first = None, None, 0, 0
-    while True:
-        root = F.col("node") if roots is None else F.coalesce("root", "node")
-        members = (buckets if roots is None else buckets.join(roots, "node", "left")).withColumn("root", root)
+    links, roots, turn = None, None, 0
+    while turn != star_rounds:
+        members = _rooted(buckets, roots)
         draws = [F.xxhash64("node", *key, F.lit(turn), F.lit(i)) if turn else F.lit(0) for i in range(min(2 ** turn, most_centres))]
         drawn = F.array(*[F.min(F.struct(draw.alias("draw"), *values, "root")) for draw in draws])
         centres = (members.groupBy(*key).agg(drawn.alias("c"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
@@ -81,15 +81,28 @@ def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Cal
         pairs = (members.join(centres.select(*key, "c"), key).where("root <> c.root").where(alike)
                  .select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct())
         found = written(confirm(written(pairs, "stars")), "stars")
-        gain = found.count()
-        if turn and not gain:
-            if settle is None:
-                return roots
-            still = written(members.join(centres.select(*key).distinct(), key, "left_semi").select("node", "root").distinct(), "stars")
-            found = written(confirm(written(settle(still), "stars")), "stars")
-            return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
-        links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
-        roots = connected_components(links)
-        if turn and gain <= least_gain * first:
-            return roots
-        first, turn = first or gain, turn + 1
+        if turn and found.isEmpty():
+            break
+        links = found if links is None else _as_links(roots).union(found)
+        roots, turn = connected_components(links), turn + 1
+    members = _rooted(buckets, roots)
+    several = (members.groupBy(*key).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+               .where("low < high and n > 2").select(*key))
+    members = written(members.join(several, key), "stars")
+    if settle:
+        pairs = settle(members.select("node", "root").distinct())
+    else:
+        others = members.select(*key, F.struct(*values, "root").alias("c"))
+        pairs = (members.join(others, key).where("node < c.node and root <> c.root").where(alike)
+                 .select(F.col("node").alias("a"), F.col("c.node").alias("b")).distinct())
+    return connected_components(_as_links(roots).union(written(confirm(written(pairs, "stars")), "stars")))
+
+
+def _rooted(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return buckets.withColumn("root", F.col("node"))
+    return buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _as_links(roots: DataFrame) -> DataFrame:
+    return roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
