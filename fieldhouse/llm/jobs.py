@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldhouse.llm import (decontaminate, exact_dedup, fuzzy_lines, mixing, near_dedup, personal_data, suffix_tree,
-                            toxicity, unit_dedup, url_filter)
+from fieldhouse.llm import (decontaminate, exact_dedup, fuzzy_lines, lexical_search, mixing, near_dedup, personal_data,
+                            spelling, suffix_tree, toxicity, unit_dedup, url_filter, warc)
+from fieldhouse.session import fresh_dir
 from fieldhouse.sources.tables import read_table, table_path
 
 
@@ -78,3 +79,22 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that repeat an earlier one exactly or nearly, with the occurrence that stays."""
     return fuzzy_lines.repeated_lines(read_table(spark, root, "documents"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, read those back, and report each page's record: size, digest, and what it revisits."""
+    path = fresh_dir(spark, "llm/archives")
+    warc.write_archives(read_table(spark, root, "pages"), path)
+    return warc.read_archives(spark, path).where("last").select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the weights of the terms they share."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Words of all documents under their usual spelling, after one word in 97 lost a letter to test the grouping."""
+    return spelling.spelling_variants(spelling.count_words(read_table(spark, root, "documents"), slips_every=97))
