@@ -13,11 +13,10 @@ ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?$"
 def is_object(text: Column) -> Column:
     """True when ``text`` is a JSON object, false for arrays, scalars, malformed text and null.
 
-    ``json_object_keys`` alone accepts single quotes and text after the object; as the only element of an array,
-    the text has to be strict JSON from end to end.
+    As the only element of an array, the text has to be strict JSON from end to end.
     """
     alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    return F.json_object_keys(text).isNotNull() & F.coalesce(F.size(alone) == 1, F.lit(False))
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(alone) == 1), F.lit(False))
 
 
 def is_array(text: Column) -> Column:
@@ -53,3 +52,10 @@ def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
+
+def json_elements(doc: Column, member: str) -> Column:
+    """``doc`` itself when it is an array, else its ``member`` array (empty when absent), as array<variant>."""
+    v = F.try_parse_json(doc)
+    inner = F.try_variant_get(v, f"$.{member}", "array<variant>")
+    return (F.when(is_array(doc), F.try_variant_get(v, "$", "array<variant>"))
+            .when(is_object(doc), F.coalesce(inner, F.array().cast("array<variant>"))))

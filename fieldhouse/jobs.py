@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse import schemas
-from fieldhouse.plans import analytics, daily, feeds, players, reports, scoring, warehouse
+from fieldhouse.plans import analytics, daily, feeds, learned, people, players, repair, reports, scoring, warehouse
+from fieldhouse.plans.loads import WarehouseLoad
 from fieldhouse.session import fresh_dir
 from fieldhouse.sources import raw_zone
 from fieldhouse.sources.snapshots import snapshot_id
 from fieldhouse.sources.tables import read_table
 from fieldhouse.streaming import consumers
-from fieldhouse.streaming.sinks import read_message_files, start_epoch_sink
+from fieldhouse.streaming.sinks import publish_envelopes, read_kafka_topic, read_message_files, start_epoch_sink
 
 
 class Tables:
@@ -42,6 +43,20 @@ class Tables:
 # Load time used when a job is not given one: 2026-09-01 04:00 UTC.
 DEFAULT_AS_OF = dt.datetime(2026, 9, 1, 4, 0, 0, tzinfo=dt.timezone.utc)
 
+# Session setting with the addresses of the message brokers. With it, stream jobs read live topics and envelopes are published.
+BROKERS_CONF = "spark.fieldhouse.brokers"
+
+
+def _load(spark: SparkSession, root: str, as_of: dt.datetime, warehouse_root: str | None) -> WarehouseLoad:
+    """A load into ``warehouse_root``, by default a new folder under the work root, that starts from the tables in ``root``."""
+    return WarehouseLoad(spark, warehouse_root or fresh_dir(spark, "warehouse"), root, as_of)
+
+
+def _merged(load: WarehouseLoad, table: DataFrame) -> DataFrame:
+    """``table``, once the load's counts are written beside it."""
+    load.summary()
+    return table
+
 
 # --- reports ----------------------------------------------------------------
 
@@ -178,8 +193,9 @@ def decode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
     return feeds.decode_envelopes(Tables(spark, root).feed_messages)
 
 
-def _decoded(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.decode_envelopes(Tables(spark, root).feed_messages)
+def _decoded(spark: SparkSession, root: str, source: str, *types: str) -> DataFrame:
+    """Decoded messages of one provider's kinds; all others are left behind before copies are removed."""
+    return feeds.decode_envelopes(feeds.messages_of(Tables(spark, root).feed_messages, source, types))
 
 
 def feed_message_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -192,57 +208,62 @@ def feed_message_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def espn_player_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per listed player of every ESPN player page."""
-    return feeds.espn_player_pages(_decoded(spark, root))
+    return feeds.espn_player_pages(_decoded(spark, root, "espn", "players"))
 
 
 def espn_league_teams(spark: SparkSession, root: str) -> DataFrame:
     """One row per team of every ESPN league team list, kept as JSON."""
-    return feeds.espn_league_teams(_decoded(spark, root))
+    return feeds.espn_league_teams(_decoded(spark, root, "espn", "teams"))
 
 
 def league_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per league document with its known fields and the raw document."""
-    return feeds.league_documents(_decoded(spark, root))
+    return feeds.league_documents(decode_feed_envelopes(spark, root))
 
 
 def nfl_stat_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per NFL season or weekly stats document."""
-    return feeds.nfl_stat_documents(_decoded(spark, root))
+    return feeds.nfl_stat_documents(_decoded(spark, root, "nfl", "player_stats"))
 
 
 def sleeper_player_map(spark: SparkSession, root: str) -> DataFrame:
     """One row per entry of every Sleeper player map."""
-    return feeds.sleeper_player_map(_decoded(spark, root))
+    return feeds.sleeper_player_map(_decoded(spark, root, "sleeper", "players"))
 
 
 def sleeper_injury_entries(spark: SparkSession, root: str) -> DataFrame:
     """One report per non-empty Sleeper injury entry, with defaults and the resolved player."""
-    return feeds.sleeper_injury_entries(_decoded(spark, root), Tables(spark, root).players)
+    return feeds.sleeper_injury_entries(_decoded(spark, root, "sleeper", "injuries"), Tables(spark, root).players)
 
 
 def pfr_season_stats(spark: SparkSession, root: str) -> DataFrame:
     """Season stat tables in long form: one row per player record and stat."""
-    return feeds.pfr_season_stats(_decoded(spark, root))
+    return feeds.pfr_season_stats(_decoded(spark, root, "pfr", "passing", "rushing", "receiving"))
 
 
 def pfr_gamelogs(spark: SparkSession, root: str) -> DataFrame:
     """Player game logs in long form: one row per game week and stat."""
-    return feeds.pfr_gamelogs(_decoded(spark, root))
+    return feeds.pfr_gamelogs(_decoded(spark, root, "pfr", "gamelog"))
 
 
 def encode_feed_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """Topic envelopes rebuilt from decoded payloads, each with its topic."""
-    return feeds.encode_envelopes(Tables(spark, root).feed_messages)
+    """Topic envelopes rebuilt from decoded payloads, each with its topic; published there if brokers are configured."""
+    envelopes = feeds.encode_envelopes(Tables(spark, root).feed_messages)
+    if brokers := spark.conf.get(BROKERS_CONF, None):
+        publish_envelopes(envelopes, brokers)
+    return envelopes
 
 
 def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league: str = "0",
                       raw_root: str | None = None) -> DataFrame:
-    """The latest payload per raw-zone object; with ``raw_root`` it is also archived there as a new landing."""
-    latest = feeds.land_raw_payloads(_decoded(spark, root), year, league)
-    if raw_root is None:
-        return latest
-    raw_zone.write_objects(latest, raw_root, snapshot_id())
-    return raw_zone.read_objects(spark, raw_root)
+    """Archive the latest payload of every raw-zone object under its bucket and key, and return what was archived.
+
+    The archive is ``raw_root``, by default a new folder under the work root. An object landed there before is replaced.
+    """
+    archive = raw_root or fresh_dir(spark, "raw-zone")
+    latest = feeds.land_raw_payloads(decode_feed_envelopes(spark, root), year, league).checkpoint()
+    raw_zone.write_objects(latest, archive, snapshot_id())
+    return latest
 
 
 def feed_message_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -262,44 +283,79 @@ def approx_daily_injured_players(spark: SparkSession, root: str) -> DataFrame:
 
 # --- players ----------------------------------------------------------------
 
-def unify_player_feeds(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The unified provider player records of the raw zone, stamped ``as_of``."""
-    return players.unify_players(Tables(spark, root).raw_zone_lines, as_of)
+def _player_lines(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
+    """Raw player lines: those of the provider files under ``raw_root`` if it is given, else of the table of lines."""
+    return raw_zone.raw_lines(spark, raw_root) if raw_root else Tables(spark, root).raw_zone_lines
+
+
+def unify_player_feeds(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, raw_root: str | None = None,
+                       warehouse_root: str | None = None) -> DataFrame:
+    """Write and return the unified provider player records, with the position counts and multi-source players beside them."""
+    load = _load(spark, root, as_of, warehouse_root)
+    return _merged(load, daily.unify(load, _player_lines(spark, root, raw_root), as_of))
+
+
+def _unified(spark: SparkSession, root: str) -> DataFrame:
+    return players.unify_players(_player_lines(spark, root), DEFAULT_AS_OF)
 
 
 def position_counts(spark: SparkSession, root: str) -> DataFrame:
     """Unified provider records per exact position value."""
-    return players.position_counts(unify_player_feeds(spark, root))
+    return players.position_counts(_unified(spark, root))
 
 
 def multi_source_players(spark: SparkSession, root: str) -> DataFrame:
     """(name, position) groups reported by more than one provider, with every record's source."""
-    return players.multi_source_players(unify_player_feeds(spark, root))
+    return players.multi_source_players(_unified(spark, root))
 
 
 def player_source_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     """Provider ids sharing each multi-provider (name, position)."""
-    return players.player_source_crosswalk(unify_player_feeds(spark, root))
+    return players.player_source_crosswalk(_unified(spark, root))
+
+
+def link_player_records(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every provider's player record."""
+    return people.link_player_records(Tables(spark, root).players)
+
+
+def ingest_landed_players(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, year: int = 2026, league: str = "0",
+                          raw_root: str | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """From topic to warehouse: archive the provider payloads, read the player files back, unify them and merge them into players.
+
+    Returns the unified records. Payloads that were archived in ``raw_root`` before and not replaced since count as well.
+    """
+    archive = raw_root or fresh_dir(spark, "raw-zone")
+    land_raw_payloads(spark, root, year, league, archive)
+    lines = players.archived_lines(raw_zone.read_objects(spark, archive), as_of).checkpoint()
+    load = _load(spark, root, as_of, warehouse_root)
+    unified = daily.unify(load, lines, as_of)
+    daily.load_players(load, lines, as_of)
+    return _merged(load, unified)
 
 
 # --- warehouse loads --------------------------------------------------------
+#
+# Each writes the table as a new snapshot under ``warehouse_root``, rejected rows and counts beside it, and returns the table.
 
-def upsert_players(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def upsert_players(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, raw_root: str | None = None,
+                   warehouse_root: str | None = None) -> DataFrame:
     """The players table after merging the raw zone's provider records on (source, source_id)."""
-    t = Tables(spark, root)
-    return warehouse.upsert_players(t.players, t.raw_zone_lines, as_of)
+    load = _load(spark, root, as_of, warehouse_root)
+    return _merged(load, daily.load_players(load, _player_lines(spark, root, raw_root), as_of))
 
 
-def ensure_teams(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def ensure_teams(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
     """The teams table with a bare row for every unseen feed team code."""
-    t = Tables(spark, root)
-    return warehouse.ensure_teams(t.teams, t.unified_games, as_of)
+    load, feed = _load(spark, root, as_of, warehouse_root), Tables(spark, root).unified_games
+    return _merged(load, load.merge("teams", lambda table: warehouse.ensure_teams(table, feed, as_of)))
 
 
-def resolve_game_teams(spark: SparkSession, root: str) -> DataFrame:
-    """Feed games with both team codes resolved to team keys."""
-    t = Tables(spark, root)
-    return warehouse.resolve_game_teams(t.unified_games, t.teams)
+def resolve_game_teams(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Feed games with both team codes resolved to team keys; the others are written as ``unresolved_games``."""
+    t, load = Tables(spark, root), _load(spark, root, DEFAULT_AS_OF, warehouse_root)
+    load.report("games", "unresolved_games", warehouse.unresolved_games(t.unified_games, t.teams))
+    return _merged(load, warehouse.resolve_game_teams(t.unified_games, t.teams))
 
 
 def match_incoming_games(spark: SparkSession, root: str) -> DataFrame:
@@ -308,31 +364,49 @@ def match_incoming_games(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.match_incoming_games(warehouse.resolve_game_teams(t.unified_games, t.teams), t.games)
 
 
-def upsert_games(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def upsert_games(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
     """The games table after merging resolved feed games; known games take the scores."""
-    t = Tables(spark, root)
-    return warehouse.upsert_games(t.games, warehouse.resolve_game_teams(t.unified_games, t.teams), as_of)
+    t, load = Tables(spark, root), _load(spark, root, as_of, warehouse_root)
+    return _merged(load, daily.load_games(load, t.unified_games, load.current("teams"), as_of))
 
 
-def upsert_player_stats(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def upsert_player_stats(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                        warehouse_root: str | None = None) -> DataFrame:
     """The player_stats table after merging wide stat lines as long-form, scored rows."""
-    t = Tables(spark, root)
-    return warehouse.upsert_player_stats(t.player_stats, t.stat_lines, as_of)
+    load, lines = _load(spark, root, as_of, warehouse_root), Tables(spark, root).stat_lines
+    return _merged(load, load.merge("player_stats", lambda table: warehouse.upsert_player_stats(table, lines, as_of)))
 
 
 def upsert_projections(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, season: int = 2025,
-                       start_week: int = 10, n: int = 3, scoring_format: str = "Half PPR") -> DataFrame:
+                       start_week: int = 10, n: int = 3, scoring_format: str = "Half PPR",
+                       warehouse_root: str | None = None) -> DataFrame:
     """The projections table after merging freshly built projections."""
-    t = Tables(spark, root)
+    t, load = Tables(spark, root), _load(spark, root, as_of, warehouse_root)
     built = scoring.build_projections(t.stat_lines, t.players, season, start_week, n, scoring_format)
-    return warehouse.upsert_projections(t.projections, built, as_of)
+    return _merged(load, load.merge("projections", lambda table: warehouse.upsert_projections(table, built, as_of)))
 
 
-def upsert_injuries(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+def upsert_injuries(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
     """The injuries table after loading the feed's injury reports in message order."""
-    t = Tables(spark, root)
-    reports = feeds.resolved_injury_entries(feeds.decode_envelopes(t.feed_messages), t.players)
-    return warehouse.upsert_injuries(t.injuries, reports, as_of)
+    t, load = Tables(spark, root), _load(spark, root, as_of, warehouse_root)
+    reports = feeds.resolved_injury_entries(_decoded(spark, root, "sleeper", "injuries"), t.players)
+    return _merged(load, load.merge("injuries", lambda table: warehouse.upsert_injuries(table, reports, as_of)))
+
+
+def load_fantasy_leagues(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
+    """The fantasy_leagues table after merging the league documents of the transactions topic."""
+    load, documents = _load(spark, root, as_of, warehouse_root), league_documents(spark, root)
+    load.report("fantasy_leagues", "league_rejects", warehouse.incoming_leagues(documents)[1])
+    return _merged(load, load.merge("fantasy_leagues", lambda table: warehouse.upsert_leagues(table, documents, as_of)))
+
+
+def repair_appended_loads(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Merge rows that earlier loads appended again, repoint references to them, and list each merged row with the one kept.
+
+    The six repaired tables are written as new snapshots.
+    """
+    t = _load(spark, root, DEFAULT_AS_OF, warehouse_root)
+    return repair.repair_appended_loads(spark, {name: t.current(name) for name in repair.REPAIRS}, t.warehouse_root, t.snap)
 
 
 def warehouse_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -362,6 +436,20 @@ def build_projections(spark: SparkSession, root: str, season: int = 2025, start_
     return scoring.build_projections(t.stat_lines, t.players, season, start_week, n, scoring_format)
 
 
+def train_weekly_projections(spark: SparkSession, root: str, season: int = 2025, start_week: int = 10,
+                             as_of: dt.datetime = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
+    """Learn from past weeks to project the next three; merge the result into projections as a source of its own.
+
+    The errors over weeks already played are written as ``projection_errors``.
+    """
+    t, load = Tables(spark, root), _load(spark, root, as_of, warehouse_root)
+    projected = load.report("learn", "learned_projections",
+                            learned.train_weekly_projections(t.player_stats, t.players, season, start_week))
+    load.report("learn", "projection_errors", learned.projection_errors(projected, t.player_stats))
+    load.merge("projections", lambda table: warehouse.upsert_projections(table, learned.as_projections(projected), as_of))
+    return _merged(load, projected)
+
+
 # --- analytics --------------------------------------------------------------
 
 def weekly_player_points(spark: SparkSession, root: str) -> DataFrame:
@@ -403,27 +491,49 @@ def injured_player_projections(spark: SparkSession, root: str, season: int = 202
     return analytics.injured_player_projections(t.injuries, t.projections, t.players, season, week)
 
 
+def player_week_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Every player-week's consensus projection with the last injury status before kickoff."""
+    t = Tables(spark, root)
+    return analytics.player_week_availability(t.projections, t.players, t.teams, t.games, t.injuries)
+
+
+def points_allowed_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per season, team and skill position: the points that opposing players scored, in all and per game."""
+    t = Tables(spark, root)
+    return analytics.points_allowed_by_position(t.player_stats, t.players, t.games, t.teams)
+
+
 # --- daily batch ------------------------------------------------------------
 
 def daily_warehouse_load(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                         warehouse_root: str | None = None) -> DataFrame:
-    """Run the daily batch over the inputs in ``root``; the warehouse defaults to a new folder under the work root."""
+                         warehouse_root: str | None = None, raw_root: str | None = None) -> DataFrame:
+    """Run the daily batch over the inputs in ``root``; the warehouse defaults to a new folder under the work root.
+
+    With ``raw_root``, player records are read from the provider files landed there.
+    """
     target = warehouse_root or fresh_dir(spark, "warehouse")
-    return daily.daily_warehouse_load(spark, root, target, as_of)
+    return daily.daily_warehouse_load(spark, root, target, as_of, raw_root=raw_root)
 
 
 # --- streams ----------------------------------------------------------------
 
+def _topic(spark: SparkSession, root: str, topic: str) -> DataFrame:
+    """A topic as a stream: live if brokers are configured, else the messages landed in ``root``."""
+    brokers = spark.conf.get(BROKERS_CONF, None)
+    return read_kafka_topic(spark, brokers, topic) if brokers else read_message_files(spark, root)
+
+
 def _stream_dirs(spark: SparkSession, name: str, state: str | None) -> tuple[str, str]:
     """Output and checkpoint folders of one consumer: those under ``state`` to resume there, else new ones."""
     base = f"{state.rstrip('/')}/{name}" if state else fresh_dir(spark, f"streams/{name}")
     return f"{base}/out", f"{base}/checkpoint"
 
 
-def _appended(spark: SparkSession, root: str, name: str, outputs, table: str, state: str | None) -> DataFrame:
+def _appended(spark: SparkSession, root: str, name: str, topic: str, state: str | None) -> DataFrame:
     """Run an appending consumer to the end of the landed messages; its table, each message once."""
     out, checkpoint = _stream_dirs(spark, name, state)
-    query = start_epoch_sink(read_message_files(spark, root), outputs, out, checkpoint, available_now=True)
+    outputs, table = consumers.APPENDING[topic]
+    query = start_epoch_sink(_topic(spark, root, topic), outputs, out, checkpoint, available_now=True)
     query.awaitTermination()
     schema = outputs(spark.createDataFrame([], schemas.FEED_MESSAGES))[table].schema
     return consumers.appended(spark, out, table, schema, ["kafka_partition", "kafka_offset"])
@@ -434,20 +544,30 @@ def stream_injury_upsert(spark: SparkSession, root: str, as_of: dt.datetime = DE
     """Consume the injury topic to the end of what has landed, then return the injuries table."""
     t = Tables(spark, root)
     out, checkpoint = _stream_dirs(spark, "injury_upsert", state)
-    consumers.start_injury_stream(read_message_files(spark, root), t.players, out, checkpoint).awaitTermination()
+    consumers.start_injury_stream(_topic(spark, root, "player-injuries"), t.players, out, checkpoint).awaitTermination()
     return consumers.injuries_after_stream(spark, t.injuries, out, as_of)
 
 
 def stream_player_stat_messages(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Consume the stats topic; every routed message with its payload summary."""
-    return _appended(spark, root, "player_stat_messages", consumers.stats_batch_outputs, "routed", state)
+    return _appended(spark, root, "player_stat_messages", "player-stats", state)
 
 
 def stream_game_events(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Consume the game-events topic; every event with type, game and time."""
-    return _appended(spark, root, "game_events", consumers.game_event_batch_outputs, "events", state)
+    return _appended(spark, root, "game_events", "game-events", state)
 
 
 def stream_fantasy_transactions(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Consume the league topic; every league or team-list message with its league."""
-    return _appended(spark, root, "fantasy_transactions", consumers.transaction_batch_outputs, "transactions", state)
+    return _appended(spark, root, "fantasy_transactions", "fantasy-transactions", state)
+
+
+def consume_feed_topics(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the four topic consumers as one application to the end of what has landed; what became of every message.
+
+    ``state`` names a folder to resume in; the consumers' tables lie there, by topic.
+    """
+    base = state.rstrip("/") if state else fresh_dir(spark, "streams/consumers")
+    consumers.await_consumers(consumers.start_consumers(lambda topic: _topic(spark, root, topic), Tables(spark, root).players, base))
+    return consumers.consumed_messages(spark, base)

@@ -89,7 +89,9 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
             updated.append(F.col(f.name))
     kept = joined.select(*updated)
 
-    fresh = _join(incoming, target.select(*spec.keys), spec.keys, "left_anti")
+    # Finding the new keys reads the target's key columns only; numbering them afterwards starts from a checkpoint, so
+    # the result reads the target once, or twice with a scope, which spares the untouched rows a shuffle.
+    fresh = _join(incoming, target.select(*spec.keys), spec.keys, "left_anti").checkpoint()
     numbered = assign_ids(fresh, spec.keys, spec.id_col, start)
     inserted = numbered.select(*[
         (stamp if f.name in ("created_at", "updated_at")

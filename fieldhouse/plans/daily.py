@@ -19,25 +19,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldhouse import schemas
 from fieldhouse.plans import feeds, players, scoring, warehouse
-from fieldhouse.sources.snapshots import has_snapshot, load_counts, read_current, snapshot_id, write_snapshot
-from fieldhouse.sources.tables import path_exists, read_table, table_path
-
-SUMMARY_SCHEMA = "step string, table_name string, rows bigint, inserted bigint, updated bigint, path string"
-
-
-def _current(spark: SparkSession, warehouse_root: str, seed_root: str, name: str) -> DataFrame:
-    """The table's newest snapshot in the warehouse, else the seed folder's copy, else an empty table."""
-    part = schemas.PARTITION_COLUMNS.get(name, [None])[0]
-    if has_snapshot(spark, warehouse_root, name):
-        df = read_current(spark, warehouse_root, name, part)
-        return df.select([F.col(f.name).cast(f.dataType) for f in schemas.WAREHOUSE[name].fields])
-    if path_exists(spark, table_path(seed_root, name)):
-        return read_table(spark, seed_root, name)
-    return spark.createDataFrame([], schemas.WAREHOUSE[name])
+from fieldhouse.plans.loads import WarehouseLoad
+from fieldhouse.sources.raw_zone import raw_lines
+from fieldhouse.sources.snapshots import has_snapshot, snapshot_id, write_snapshot
+from fieldhouse.sources.tables import path_exists, read_processed, read_table, table_path
 
 
 def create_missing_tables(spark: SparkSession, warehouse_root: str, snap: str, seed_root: str | None = None) -> list[str]:
@@ -54,70 +42,49 @@ def create_missing_tables(spark: SparkSession, warehouse_root: str, snap: str, s
     return created
 
 
+def unify(load: WarehouseLoad, lines: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Write the unified player snapshot with its two result sets, and count the lines that hold no record."""
+    unified = load.report("unify", "unified_players", players.unify_players(lines, as_of))
+    load.report("results", "position_counts", players.position_counts(unified))
+    load.report("results", "multi_source_players", players.multi_source_players(unified))
+    load.steps.append(("unreadable_raw_lines", "raw_zone_lines", lines.where(players.unreadable_lines(lines)).count(), 0, 0, None))
+    return unified
+
+
+def load_players(load: WarehouseLoad, lines: DataFrame, as_of: dt.datetime) -> DataFrame:
+    load.report("players", "player_rejects", warehouse.incoming_players(lines)[1])
+    return load.merge("players", lambda table: warehouse.upsert_players(table, lines, as_of))
+
+
+def load_games(load: WarehouseLoad, feed: DataFrame, teams: DataFrame, as_of: dt.datetime) -> DataFrame:
+    resolved = warehouse.resolve_game_teams(feed, teams)
+    load.report("games", "unresolved_games", warehouse.unresolved_games(feed, teams))
+    load.report("games", "game_rejects", warehouse.rejected_games(resolved))
+    return load.merge("games", lambda table: warehouse.upsert_games(table, resolved, as_of))
+
+
 def daily_warehouse_load(spark: SparkSession, inputs_root: str, warehouse_root: str, as_of: dt.datetime,
-                         year: int = 2026, start_week: int = 10, season: int = 2025) -> DataFrame:
-    """Run the daily batch; returns one summary row per step with the rows written, inserted and updated."""
+                         start_week: int = 10, season: int = 2025, raw_root: str | None = None) -> DataFrame:
+    """Run the daily batch; returns one summary row per step with the rows written, inserted and updated.
+
+    Player records come from the provider files under ``raw_root`` if it is given, else from the table of raw lines. The
+    processed game feed may be missing.
+    """
     created = snapshot_id()
-    snap = snapshot_id()  # the load of a table that was just created replaces the empty one
-    inputs = {n: read_table(spark, inputs_root, n)
-              for n in ["raw_zone_lines", "unified_games", "stat_lines", "feed_messages"]}
-    summary: list[tuple] = []
-
-    def current(name: str) -> DataFrame:
-        return _current(spark, warehouse_root, inputs_root, name)
-
-    def write(step: str, name: str, before: DataFrame, df: DataFrame, changed: DataFrame | None = None) -> DataFrame:
-        """Write the new state of ``name``; inserted = rows added (merges never remove rows),
-        updated = rows this run matched and restamped."""
-        part = schemas.PARTITION_COLUMNS.get(name)
-        old_rows = before.count()
-        observed, obs = load_counts(df, as_of, name)
-        path = write_snapshot(observed, warehouse_root, name, snap, part,
-                              changed if has_snapshot(spark, warehouse_root, name) else None)
-        m = obs.get
-        inserted = m.get("rows", 0) - old_rows
-        touched = (m.get("inserted") or 0) + (m.get("updated") or 0)
-        summary.append((step, name, m.get("rows"), inserted, touched - inserted, path))
-        return read_current(spark, warehouse_root, name, part[0] if part else None)
-
-    # 1. missing tables
-    for name in create_missing_tables(spark, warehouse_root, created, inputs_root):
-        summary.append(("create", name, 0, 0, 0, f"{warehouse_root}/{name}/snapshot={created}"))
-
-    # 2. unified players and their result sets
-    lines = inputs["raw_zone_lines"]
-    bad_lines = lines.where(players.unreadable_lines(lines)).count()
-    summary.append(("unreadable_raw_lines", "raw_zone_lines", bad_lines, 0, 0, None))
-    unified_path = write_snapshot(players.unify_players(lines, as_of), warehouse_root, "unified_players", snap)
-    unified = spark.read.parquet(unified_path)
-    for name, result in [("position_counts", players.position_counts(unified)),
-                         ("multi_source_players", players.multi_source_players(unified))]:
-        path = write_snapshot(result, warehouse_root, name, snap)
-        summary.append(("results", name, spark.read.parquet(path).count(), 0, 0, path))
-
-    def report(step: str, name: str, rows: DataFrame) -> None:
-        path = write_snapshot(rows, warehouse_root, name, snap)
-        summary.append((step, name, spark.read.parquet(path).count(), 0, 0, path))
-
-    # 3-8. loads in dependency order, each with its rejected input rows
-    _, player_rejects = warehouse.incoming_players(lines)
-    report("players", "player_rejects", player_rejects)
-    def load(step: str, name: str, merge, changed: DataFrame | None = None) -> DataFrame:
-        before = current(name)
-        return write(step, name, before, merge(before), changed)
-
-    new_players = load("players", "players", lambda t: warehouse.upsert_players(t, lines, as_of))
-    new_teams = load("teams", "teams", lambda t: warehouse.ensure_teams(t, inputs["unified_games"], as_of))
-    resolved = warehouse.resolve_game_teams(inputs["unified_games"], new_teams)
-    report("games", "unresolved_games", warehouse.unresolved_games(inputs["unified_games"], new_teams))
-    report("games", "game_rejects", warehouse.rejected_games(resolved))
-    load("games", "games", lambda t: warehouse.upsert_games(t, resolved, as_of))
-    stat_seasons = inputs["stat_lines"].select("season").where(F.col("season").isNotNull()).distinct()
-    load("player_stats", "player_stats", lambda t: warehouse.upsert_player_stats(t, inputs["stat_lines"], as_of),
-         stat_seasons)
-    built = scoring.build_projections(inputs["stat_lines"], new_players, season, start_week)
-    load("projections", "projections", lambda t: warehouse.upsert_projections(t, built, as_of),
-         built.select("season").distinct())
-    reports = feeds.resolved_injury_entries(feeds.decode_envelopes(inputs["feed_messages"]), new_players)
-    load("injuries", "injuries", lambda t: warehouse.upsert_injuries(t, reports, as_of))
-    return spark.createDataFrame(summary, SUMMARY_SCHEMA)
+    missing = create_missing_tables(spark, warehouse_root, created, inputs_root)
+    load = WarehouseLoad(spark, warehouse_root, inputs_root, as_of)  # its snapshots replace the empty tables
+    load.steps += [("create", name, 0, 0, 0, f"{warehouse_root}/{name}/snapshot={created}") for name in missing]
+    lines = raw_lines(spark, raw_root) if raw_root else read_table(spark, inputs_root, "raw_zone_lines")
+    games = read_processed(spark, table_path(inputs_root, "unified_games"), schemas.UNIFIED_GAMES)
+    stat_lines, messages = (read_table(spark, inputs_root, name) for name in ("stat_lines", "feed_messages"))
+
+    unify(load, lines, as_of)
+    known_players = load_players(load, lines, as_of)
+    teams = load.merge("teams", lambda table: warehouse.ensure_teams(table, games, as_of))
+    load_games(load, games, teams, as_of)
+    load.merge("player_stats", lambda table: warehouse.upsert_player_stats(table, stat_lines, as_of))
+    built = scoring.build_projections(stat_lines, known_players, season, start_week)
+    load.merge("projections", lambda table: warehouse.upsert_projections(table, built, as_of))
+    reports = feeds.resolved_injury_entries(feeds.decode_envelopes(messages, ["player-injuries"]), known_players)
+    load.merge("injuries", lambda table: warehouse.upsert_injuries(table, reports, as_of))
+    return load.summary()

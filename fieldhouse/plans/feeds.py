@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fieldhouse import schemas
 from fieldhouse.functions.feeds import STATS_ROUTES, TOPIC_OF_KIND, field_or_unknown, kind_lookup, \
     raw_key_fields_present, raw_object_key
-from fieldhouse.functions.json import iso_timestamp, is_array, is_object, payload_size, payload_text, utc_date
+from fieldhouse.functions.json import iso_timestamp, is_array, is_object, json_elements, payload_size, payload_text, \
+    utc_date
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 CONSUMED_TOPICS = ["player-stats", "player-injuries", "fantasy-transactions"]
@@ -60,6 +61,15 @@ def decode_envelopes(messages: DataFrame, topics: list[str] | None = None, dedup
     return _envelopes(rows).select(*DECODED_COLUMNS)
 
 
+def messages_of(messages: DataFrame, source: str, types: list[str]) -> DataFrame:
+    """Messages of some kinds, told from two members of their text.
+
+    Filtering before copies are removed keeps all other payloads out of that shuffle.
+    """
+    kind = F.from_json(F.col("value"), "source string, type string")
+    return messages.where((kind["source"] == F.lit(source)) & kind["type"].isin(*types))
+
+
 def _of_kind(decoded: DataFrame, source: str, types: list[str]) -> DataFrame:
     return decoded.where((F.col("source") == F.lit(source)) & F.col("type").isin(*types))
 
@@ -78,21 +88,13 @@ def _typed_member(v: Column, path: str, type_: str, variant_pattern: str) -> Col
     return F.when(F.schema_of_variant(raw).rlike(variant_pattern), F.try_variant_get(v, path, type_))
 
 
-def _elements(doc: Column, member: str) -> Column:
-    """``doc`` itself when it is an array, else its ``member`` array (empty when absent), as array<variant>."""
-    v = _variant(doc)
-    inner = F.try_variant_get(v, f"$.{member}", "array<variant>")
-    return (F.when(is_array(doc), F.try_variant_get(v, "$", "array<variant>"))
-            .when(is_object(doc), F.coalesce(inner, F.array().cast("array<variant>"))))
-
-
 # --- unpacking per kind -----------------------------------------------------
 
 def espn_player_pages(decoded: DataFrame) -> DataFrame:
     """One row per listed player of each ESPN player page, ``idx`` counting from 0 in page order."""
     pages = _of_kind(decoded, "espn", ["players"])
     rows = pages.select("kafka_partition", "kafka_offset", "page_offset", "page_limit", "page_count",
-                        F.posexplode(_elements(F.col("data"), "players")).alias("idx", "e"))
+                        F.posexplode(json_elements(F.col("data"), "players")).alias("idx", "e"))
     e = F.col("e")
     return rows.select("kafka_partition", "kafka_offset", F.col("idx").cast("int").alias("idx"),
                        "page_offset", "page_limit", "page_count",
@@ -104,7 +106,7 @@ def espn_league_teams(decoded: DataFrame) -> DataFrame:
     """One row per team of each ESPN league team list, the team kept as opaque JSON."""
     lists = _of_kind(decoded, "espn", ["teams"])
     rows = lists.select("kafka_partition", "kafka_offset",
-                        F.posexplode(_elements(F.col("data"), "teams")).alias("idx", "e"))
+                        F.posexplode(json_elements(F.col("data"), "teams")).alias("idx", "e"))
     return rows.select("kafka_partition", "kafka_offset", F.col("idx").cast("int").alias("idx"),
                        F.to_json(F.col("e")).alias("team"))
 
@@ -235,7 +237,7 @@ def pfr_gamelogs(decoded: DataFrame) -> DataFrame:
 def _json_value(col: Column) -> Column:
     """JSON text of a scalar column (quoted and escaped strings, bare numbers, ``null``)."""
     return F.regexp_extract(F.to_json(F.struct(col.alias("v")), {"ignoreNullFields": "false"}),
-                            r'^\{"v":(.*)\}$', 1)
+                            r'(?s)^\{"v":(.*)\}$', 1)
 
 
 def encode_envelopes(messages: DataFrame) -> DataFrame:
@@ -339,8 +341,8 @@ def fantasy_transactions(decoded: DataFrame) -> DataFrame:
 REJECT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "reason", "source_id", "value"]
 
 
-def message_rejects(messages: DataFrame, decoded: DataFrame | None = None) -> DataFrame:
-    """Messages the consumers must not load: malformed, empty or of an unknown kind (first reason wins)."""
+def _judged(messages: DataFrame) -> DataFrame:
+    """Distinct messages with the ``reason`` why consumers must not load them, null for the others."""
     rows = distinct_messages(messages)
     env = F.from_json(F.col("value"), "source string, type string, data string")
     source, type_ = F.col("_env.source"), F.col("_env.type")
@@ -354,11 +356,30 @@ def message_rejects(messages: DataFrame, decoded: DataFrame | None = None) -> Da
               .when((F.col("topic") == "player-stats") & ~F.coalesce(known_stats, F.lit(False)), F.lit("unknown_route"))
               .when((F.col("topic") == "player-injuries") & ~F.coalesce(known_injury, F.lit(False)),
                     F.lit("unknown_route")))
-    return (rows.withColumn("_env", env).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return rows.withColumn("_env", env).withColumn("reason", reason)
+
+
+def message_rejects(messages: DataFrame) -> DataFrame:
+    """Messages the consumers must not load: malformed, empty or of an unknown kind (first reason wins)."""
+    return (_judged(messages).where(F.col("reason").isNotNull())
             .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", "reason",
                     F.lit(None).cast("string").alias("source_id"), "value"))
 
 
+OUTCOME_COLUMNS = [*MESSAGE_KEY, "outcome", "entries_loaded", "entries_rejected"]
+
+
+def message_outcomes(messages: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """What became of each distinct message: ``accepted`` or why not, and how many injury ``entries`` were loaded or not."""
+    judged = _judged(messages).select(*MESSAGE_KEY, F.coalesce("reason", F.lit("accepted")).alias("outcome"))
+    if entries is None:
+        none = F.lit(0).cast("long")
+        return judged.withColumns({"entries_loaded": none, "entries_rejected": none})
+    counts = entries.groupBy(*MESSAGE_KEY).agg(F.count("player_id").alias("entries_loaded"),
+                                               F.count_if(F.col("player_id").isNull()).alias("entries_rejected"))
+    return judged.join(counts, MESSAGE_KEY, "left").fillna(0, ["entries_loaded", "entries_rejected"]).select(*OUTCOME_COLUMNS)
+
+
 def unknown_player_rejects(messages: DataFrame, entries: DataFrame) -> DataFrame:
     """Injury entries whose provider id resolves to no warehouse player, with the raw message."""
     unknown = entries.where(F.col("player_id").isNull()).select("topic", "kafka_partition", "kafka_offset",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse import schemas
-from fieldhouse.functions.json import is_object
+from fieldhouse.functions.json import is_object, json_elements
 from fieldhouse.sources.raw_zone import raw_lines
 
 BUCKET_SOURCE = {"raw-espn-data": "espn", "raw-nfl-data": "nfl", "raw-sleeper-data": "sleeper"}
@@ -104,6 +104,22 @@ def to_player_rows(winners: DataFrame) -> DataFrame:
                           *[F.lit(None).cast(types[c]).alias(c) for c in bio])
 
 
+def archived_lines(objects: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Archived player payloads (``bucket, object_key, payload``) as the lines that ``provider_records`` takes.
+
+    An ESPN page, an array or an object with a ``players`` array, gives a line per record; a Sleeper map is one line.
+    """
+    found = objects.where(F.col("object_key").startswith("players/"))
+    line = lambda number, body: [number.cast("int").alias("line_no"), body.alias("body"),
+                                 F.lit(as_of).cast("timestamp").alias("landed_at")]
+    espn = (found.where(F.col("bucket") == "raw-espn-data")
+            .select("bucket", "object_key", F.posexplode(json_elements(F.col("payload"), "players")).alias("number", "record"))
+            .where(F.schema_of_variant("record").startswith("OBJECT"))
+            .select("bucket", "object_key", *line(F.col("number"), F.to_json("record"))))
+    sleeper = found.where(F.col("bucket") == "raw-sleeper-data").select("bucket", "object_key", *line(F.lit(0), F.col("payload")))
+    return espn.unionByName(sleeper)
+
+
 def _landed(spark: SparkSession, root: str, bucket: str) -> DataFrame:
     return provider_records(raw_lines(spark, root, [bucket])).select("source_id", "name", "position", "team_id",
                                                                     "source")

@@ -97,8 +97,7 @@ def upsert_games(games: DataFrame, resolved: DataFrame, as_of: dt.datetime) -> D
     """Merge resolved feed games on their natural key; known games take only the two scores."""
     values = ["stadium", "weather_conditions", "home_score", "away_score"]
     incoming = one_per_key(resolved, GAME_KEY, values)
-    spec = Upsert(keys=GAME_KEY, id_col="game_id", updates=["home_score", "away_score"], schema=schemas.GAMES,
-                  scope=["season"])
+    spec = Upsert(keys=GAME_KEY, id_col="game_id", updates=["home_score", "away_score"], schema=schemas.GAMES)
     return upsert(games, incoming, spec, as_of)
 
 
@@ -175,8 +174,7 @@ def apply_injury_outcomes(target: DataFrame, outcomes: DataFrame, as_of: dt.date
         *keys, F.col("first.injury_type").alias("injury_type"), F.col("first.body_part").alias("body_part"),
         F.col("last.practice_status").alias("practice_status"), F.col("last.game_status").alias("game_status"),
         F.col(f"{notes_from}.notes").alias("notes"))
-    spec = Upsert(keys=keys, id_col="injury_id", updates=update_cols, schema=schemas.INJURIES, scope=["report_date"],
-                  null_keys=True)
+    spec = Upsert(keys=keys, id_col="injury_id", updates=update_cols, schema=schemas.INJURIES, null_keys=True)
     return upsert(target, incoming, spec, as_of)
 
 
@@ -185,6 +183,27 @@ def upsert_injuries(target: DataFrame, reports: DataFrame, as_of: dt.datetime) -
     return apply_injury_outcomes(target, injury_outcomes(reports), as_of, notes_from="last")
 
 
+# --- leagues ----------------------------------------------------------------
+
+def incoming_leagues(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """League documents split into loadable ones and rejects (no league id, no name, name over 100 characters)."""
+    good = F.col("league_id").isNotNull() & F.col("name").isNotNull() & (F.length("name") <= MAX_NAME)
+    good = F.coalesce(good, F.lit(False))
+    return documents.where(good), documents.where(~good)
+
+
+def upsert_leagues(target: DataFrame, documents: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Merge league documents into fantasy_leagues on (platform, source_id); the latest document of a league wins.
+
+    The documents' fields for scoring, rosters and the draft aren't known, so those columns stay null.
+    """
+    accepted, _ = incoming_leagues(documents)
+    rows = accepted.withColumns({"platform": F.col("source"), "source_id": F.col("league_id"), "teams_count": F.col("team_count")})
+    keys, values = ["platform", "source_id"], ["name", "teams_count"]
+    incoming = one_per_key(rows, keys, values, F.struct("message_ts", "kafka_partition", "kafka_offset"))
+    return upsert(target, incoming, Upsert(keys=keys, id_col="league_id", updates=values, schema=schemas.FANTASY_LEAGUES), as_of)
+
+
 # --- constraints ------------------------------------------------------------
 
 FIRST_COLUMN = {"players": "player_id", "teams": "team_id", "games": "game_id", "player_stats": "stat_id",

@@ -54,7 +54,7 @@ INJURIES = _schema(
     "practice_status string, game_status string, notes string, return_date date, " + _STAMPS)
 
 FANTASY_LEAGUES = _schema(
-    "league_id bigint, name string, platform string, teams_count int, scoring_format string, "
+    "league_id bigint, platform string, source_id string, name string, teams_count int, scoring_format string, "
     "roster_settings string, draft_date date, " + _STAMPS)
 
 FANTASY_TEAMS = _schema(

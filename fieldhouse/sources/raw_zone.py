@@ -10,7 +10,7 @@ earlier copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = ["raw-espn-data", "raw-nfl-data", "raw-sleeper-data"]
@@ -48,8 +48,6 @@ def write_objects(objects: DataFrame, root: str, landing: str) -> str:
 
 def read_objects(spark: SparkSession, root: str) -> DataFrame:
     """The current object of every (bucket, object_key): its payload in the newest landing."""
-    landed = spark.read.text(root).withColumnRenamed("value", "payload")
-    newest = Window.partitionBy("bucket", "object_key").orderBy(F.col("landing").desc())
-    return (landed.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") == 1)
-            .select("bucket", "object_key", "payload"))
-
+    landed = spark.read.text(root, wholetext=True)
+    return (landed.groupBy("bucket", "object_key").agg(F.max_by("value", "landing").alias("payload"))
+            .withColumn("payload", F.rtrim("payload", F.lit("\n"))))

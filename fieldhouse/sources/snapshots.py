@@ -16,11 +16,10 @@ operator's retention decision.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldhouse.sources.tables import path_exists
@@ -34,26 +33,30 @@ def snapshot_id() -> str:
     return f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def _children(spark: SparkSession, path: str, prefix: str, complete: bool = False) -> list[str]:
-    """Names of the sub-folders of ``path`` starting with ``prefix`` (a metadata listing, no data read).
-
-    With ``complete``, only folders holding a ``_SUCCESS`` marker count, so a
-    write that was cut short is never read.
-    """
+def _children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix``, in order (a metadata listing, no data read)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        if complete and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        names.append(name)
-    return sorted(names)
+    found = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(name for name in found if name.startswith(prefix))
+
+
+def _current_snapshots(spark: SparkSession, base: str) -> list[str]:
+    """The newest full snapshot and those after it, oldest first.
+
+    Snapshots without a ``_SUCCESS`` marker were cut short and don't count. Older ones aren't looked at, so a read costs
+    the same however many there are.
+    """
+    current = []
+    for name in reversed(_children(spark, base, "snapshot=")):
+        if path_exists(spark, f"{base}/{name}/_SUCCESS"):
+            current.insert(0, name)
+            if name.endswith(FULL):
+                break
+    return current
 
 
 def write_snapshot(df: DataFrame, warehouse: str, name: str, snap: str,
@@ -74,19 +77,17 @@ def write_snapshot(df: DataFrame, warehouse: str, name: str, snap: str,
 
 
 def has_snapshot(spark: SparkSession, warehouse: str, name: str) -> bool:
-    return bool(_children(spark, f"{warehouse.rstrip('/')}/{name}", "snapshot=", complete=True))
+    return bool(_current_snapshots(spark, f"{warehouse.rstrip('/')}/{name}"))
 
 
 def read_current(spark: SparkSession, warehouse: str, name: str, partition_col: str | None = None) -> DataFrame:
     """The current state of a snapshot table."""
     base = f"{warehouse.rstrip('/')}/{name}"
-    snaps = _children(spark, base, "snapshot=", complete=True)
+    snaps = _current_snapshots(spark, base)
     if not snaps:
         raise FileNotFoundError(f"no snapshot of {name} under {warehouse}")
     if partition_col is None:
         return spark.read.parquet(f"{base}/{snaps[-1]}")
-    fulls = [i for i, s in enumerate(snaps) if s.endswith(FULL)]
-    snaps = snaps[fulls[-1]:] if fulls else snaps
     newest: dict[str, str] = {}
     held: dict[str, int] = {}
     for snap in snaps:
@@ -117,18 +118,3 @@ def compact(spark: SparkSession, warehouse: str, name: str, partition_col: str,
     """
     current = read_current(spark, warehouse, name, partition_col)
     return write_snapshot(current.repartition(partition_col), warehouse, name, snap, [partition_col])
-
-
-def load_counts(df: DataFrame, as_of: dt.datetime, name: str) -> tuple[DataFrame, Observation]:
-    """Attach row, insert and update counters that fill in when ``df`` is written."""
-    obs = Observation(name)
-    stamp = F.lit(as_of).cast("timestamp")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.sum((F.col("created_at") == stamp).cast("long")).alias("inserted"),
-                          F.sum(((F.col("updated_at") == stamp) & (F.col("created_at") != stamp)).cast("long"))
-                          .alias("updated"))
-    return observed, obs
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)

@@ -12,7 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fieldhouse.plans import feeds
 from fieldhouse.plans.warehouse import INJURY_ORDER, apply_injury_outcomes
 from fieldhouse.sources.snapshots import compact, has_snapshot, read_current, write_snapshot
-from fieldhouse.streaming.sinks import completed_attempts, read_sink, start_epoch_sink
+from fieldhouse.streaming.sinks import BatchOutputs, read_sink, start_epoch_sink, write_epoch
 
 _REPORT = T.StructType([T.StructField(n, t) for n, t in [
     ("injury_type", T.StringType()), ("body_part", T.StringType()), ("practice_status", T.StringType()),
@@ -45,8 +48,8 @@ REPORT_FIELDS = ["injury_type", "body_part", "practice_status", "game_status", "
 STATE_TABLE = "injury_report_state"
 
 
-def batch_outcomes(messages: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """First and last report per (player, day) among ``messages``, and the messages to reject."""
+def batch_outcomes(messages: DataFrame, players: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """First and last report per (player, day) among ``messages``, and what became of the messages: rejects and outcomes."""
     topic = messages.where(F.col("topic") == "player-injuries")
     decoded = feeds.decode_envelopes(topic, ["player-injuries"])
     entries = feeds.resolved_injury_entries(decoded, players)
@@ -54,7 +57,7 @@ def batch_outcomes(messages: DataFrame, players: DataFrame) -> tuple[DataFrame,
     outcomes = (entries.where(F.col("player_id").isNotNull()).groupBy("player_id", "report_date")
                 .agg(F.min_by(F.struct(*REPORT_FIELDS), order).alias("first"),
                      F.max_by(F.struct(*REPORT_FIELDS), order).alias("last")))
-    return outcomes, _rejects(topic, entries)
+    return outcomes, {"rejects": _rejects(topic, entries), "outcomes": feeds.message_outcomes(topic, entries)}
 
 
 def fold_outcomes(outcomes: DataFrame) -> DataFrame:
@@ -98,16 +101,14 @@ def start_injury_stream(messages: DataFrame, players: DataFrame, out: str, check
     spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        outcomes, rejects = batch_outcomes(batch, players)
+        outcomes, messages_seen = batch_outcomes(batch, players)
         outcomes = outcomes.persist()
         if not outcomes.isEmpty():
             upsert_injury_state(outcomes, out, f"{batch_id:012d}-a-{uuid.uuid4().hex[:8]}")
         outcomes.unpersist()
         if compact_every and batch_id % compact_every == compact_every - 1 and has_snapshot(spark, out, STATE_TABLE):
             compact(spark, out, STATE_TABLE, STATE_PARTITION, f"{batch_id:012d}-c-{uuid.uuid4().hex[:8]}")
-        epoch = f"{out}/rejects/epoch={batch_id}"
-        if not completed_attempts(spark, epoch):
-            rejects.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
+        write_epoch(spark, out, batch_id, messages_seen)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
@@ -140,10 +141,7 @@ def stats_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
 
 def game_event_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
     messages = batch.where(F.col("topic") == "game-events")
-    rejects = (feeds.distinct_messages(messages).where(~F.json_object_keys("value").isNotNull())
-               .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", F.lit("malformed").alias("reason"),
-                       F.lit(None).cast("string").alias("source_id"), "value"))
-    return {"events": feeds.game_events(messages), "rejects": rejects}
+    return {"events": feeds.game_events(messages), "rejects": _rejects(messages)}
 
 
 def transaction_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
@@ -165,3 +163,50 @@ def rejects(spark: SparkSession, out: str) -> DataFrame:
         ("value", T.StringType())]])
     return read_sink(spark, out, "rejects", schema).dropDuplicates(["topic", "kafka_partition", "kafka_offset",
                                                                     "source_id"])
+
+
+# Consumers that append: by topic, the function that gives their tables, and the table of accepted messages.
+APPENDING = {
+    "player-stats": (stats_batch_outputs, "routed"),
+    "game-events": (game_event_batch_outputs, "events"),
+    "fantasy-transactions": (transaction_batch_outputs, "transactions"),
+}
+OUTCOMES = "topic string, kafka_partition int, kafka_offset long, outcome string, entries_loaded long, entries_rejected long"
+
+
+def start_consumers(read_topic: Callable[[str], DataFrame], players: DataFrame, base: str,
+                    available_now: bool = True) -> dict[str, StreamingQuery]:
+    """Start the consumers of all four topics in this application: a query per topic, with output and checkpoint under ``base``.
+
+    ``read_topic`` gives the stream of a topic. Beside its tables, each consumer writes an ``outcomes`` row per message.
+    """
+    def logged(topic: str) -> BatchOutputs:
+        outputs, _ = APPENDING[topic]
+        return lambda batch: outputs(batch) | {"outcomes": feeds.message_outcomes(batch.where(F.col("topic") == topic))}
+
+    started = {"player-injuries": start_injury_stream(read_topic("player-injuries"), players, f"{base}/player-injuries/out",
+                                                      f"{base}/player-injuries/checkpoint", available_now)}
+    for topic in APPENDING:
+        started[topic] = start_epoch_sink(read_topic(topic), logged(topic), f"{base}/{topic}/out", f"{base}/{topic}/checkpoint",
+                                          available_now)
+    return started
+
+
+def await_consumers(queries: dict[str, StreamingQuery]) -> None:
+    """Wait until every consumer has ended. One that fails doesn't stop the others; its error is raised once all have ended."""
+    failures = []
+    for topic, query in queries.items():
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            error.add_note(f"in the consumer of {topic}")
+            failures.append(error)
+    if failures:
+        raise ExceptionGroup("consumers failed", failures)
+
+
+def consumed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """What became of every message of the four topics, each once, however often it was delivered."""
+    topics = ["player-injuries", *APPENDING]
+    found = [read_sink(spark, f"{base}/{topic}/out", "outcomes", OUTCOMES) for topic in topics]
+    return reduce(DataFrame.unionByName, found).dropDuplicates(feeds.MESSAGE_KEY)

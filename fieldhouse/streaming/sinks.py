@@ -62,6 +62,14 @@ def publish_envelopes(envelopes: DataFrame, bootstrap_servers: str) -> None:
      .option("kafka.bootstrap.servers", bootstrap_servers).save())
 
 
+def write_epoch(spark: SparkSession, out: str, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+    """Write a micro-batch's results, each under its epoch folder; those that an earlier attempt completed stay as they are."""
+    for name, df in outputs.items():
+        epoch = f"{out}/{name}/epoch={batch_id}"
+        if not completed_attempts(spark, epoch):
+            df.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
+
+
 def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None,
                      output_mode: str = "append") -> StreamingQuery:
@@ -69,11 +77,7 @@ def start_epoch_sink(stream: DataFrame, outputs: BatchOutputs, out: str, checkpo
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        for name, df in outputs(batch).items():
-            epoch = f"{out}/{name}/epoch={batch_id}"
-            if completed_attempts(spark, epoch):
-                continue
-            df.write.mode("errorifexists").parquet(f"{epoch}/attempt={uuid.uuid4().hex}")
+        write_epoch(spark, out, batch_id, outputs(batch))
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handle)
               .option("checkpointLocation", checkpoint))

@@ -108,3 +108,25 @@ def test_numbers_print_all_their_digits(spark):
     df = spark.createDataFrame([(1e-13,), (1e27,), (250.0,), (0.0000123456789012,)], "v double")
     assert [r[0] for r in df.select(plain_number(F.col("v"))).collect()] == [
         "0.0000000000001", "1" + "0" * 27, "250", "0.0000123456789012"]
+
+
+def test_envelopes_keep_odd_line_breaks_in_text(spark):
+    import datetime as dt
+    import json
+
+    from fieldhouse import schemas
+    from fieldhouse.plans import feeds
+
+    # A timestamp text with a line separator, made up for the test.
+    value = json.dumps({"source": "espn", "type": "players", "timestamp": "2026 -01", "data": [{"a": "x y"}]}, ensure_ascii=False)
+    messages = spark.createDataFrame([("player-stats", 0, 1, dt.datetime(2026, 1, 1), value)], schemas.FEED_MESSAGES)
+    assert json.loads(feeds.encode_envelopes(messages).first().value) == json.loads(value)
+
+
+def test_kinds_are_filtered_before_copies_are_removed(spark, sf001):
+    from fieldhouse import jobs
+    from tests.test_plans import plan_text
+
+    lines = plan_text(jobs.espn_player_pages(spark, sf001)).split("== Physical Plan ==")[1].splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+    assert any("Filter" in line and "espn" in line for line in lines[shuffle:])

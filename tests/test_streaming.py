@@ -110,3 +110,48 @@ def test_a_message_table_may_be_a_folder_of_part_files(spark, tiny, tmp_path):
     messages = spark.read.parquet(f"{tiny}/feed_messages.parquet")
     messages.repartition(3).write.parquet(f"{tmp_path}/feed_messages.parquet")
     assert jobs.stream_game_events(spark, str(tmp_path)).count() == jobs.stream_game_events(spark, tiny).count() > 0
+
+
+def test_all_consumers_run_as_one_application(spark, sf001):
+    base, t = tempfile.mkdtemp(prefix="consumers-"), jobs.Tables(spark, sf001)
+    folder = _split_feed(spark, sf001, 4, seed=5, only={2, 3})
+    start = lambda: consumers.await_consumers(
+        consumers.start_consumers(lambda topic: _one_file_per_trigger(spark, folder), t.players, base))
+    start()
+    _split_feed(spark, sf001, 4, seed=5, folder=folder, only={0, 1})
+    start()  # resumes where each topic stopped
+    rejected = {tuple(r[:3]): r.reason for r in jobs.feed_message_rejects(spark, sf001).select(*feeds.MESSAGE_KEY, "reason").collect()
+                if r.reason != "unknown_player"}
+    entries = jobs.sleeper_injury_entries(spark, sf001).groupBy("kafka_partition", "kafka_offset").agg(
+        F.count("player_id"), F.count("*") - F.count("player_id")).collect()
+    counts = {("player-injuries", *r[:2]): tuple(r[2:]) for r in entries}
+    topics = ["player-injuries", *consumers.APPENDING]
+    keys = {tuple(r) for r in t.feed_messages.where(F.col("topic").isin(*topics)).select(*feeds.MESSAGE_KEY).distinct().collect()}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in consumers.consumed_messages(spark, base).collect()}
+    assert got == {key: (rejected.get(key, "accepted"), *counts.get(key, (0, 0))) for key in keys}
+    _same(consumers.injuries_after_stream(spark, t.injuries, f"{base}/player-injuries/out", AS_OF), _expected_injuries(spark, sf001))
+    events = feeds.game_events(t.feed_messages)
+    _same(consumers.appended(spark, f"{base}/game-events/out", "events", events.schema, ["kafka_partition", "kafka_offset"]), events)
+
+
+def test_every_game_event_is_kept_or_rejected(spark):
+    # Values made up for the test: valid, single-quoted, with text after the object, an array, and broken.
+    values = ['{"event_type": "score"}', "{'event_type': 'score'}", '{"event_type": "score"} x', "[1]", '{"event', None]
+    messages = spark.createDataFrame([("game-events", 0, i, AS_OF, value) for i, value in enumerate(values)], schemas.FEED_MESSAGES)
+    outputs = consumers.game_event_batch_outputs(messages)
+    assert [r.kafka_offset for r in outputs["events"].collect()] == [0]
+    assert sorted(r.kafka_offset for r in outputs["rejects"].collect()) == [1, 2, 3, 4, 5]
+
+
+def test_one_failing_consumer_does_not_stop_the_others(spark, sf001):
+    def fail(batch):
+        raise ValueError("made up for the test")
+    work = tempfile.mkdtemp(prefix="failing-")
+    start = lambda name, outputs: start_epoch_sink(read_message_files(spark, sf001), outputs, f"{work}/{name}", f"{work}/{name}-state")
+    with pytest.raises(ExceptionGroup):
+        consumers.await_consumers({"bad": start("bad", fail), "good": start("good", consumers.game_event_batch_outputs)})
+    assert completed_epochs(f"{work}/good/events")
+
+
+def completed_epochs(path):
+    return [name for name in os.listdir(path) if name.startswith("epoch=")]
