@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse import schemas
-from fieldhouse.plans import analytics, daily, feeds, learned, people, players, repair, reports, scoring, warehouse
+from fieldhouse.plans import (analytics, daily, feeds, learned, people, players, reconcile, repair, reports, scoring,
+                              warehouse)
 from fieldhouse.plans.loads import WarehouseLoad
 from fieldhouse.session import fresh_dir
 from fieldhouse.sources import raw_zone
 from fieldhouse.sources.snapshots import snapshot_id
-from fieldhouse.sources.tables import read_table
+from fieldhouse.sources.tables import read_table, stored
 from fieldhouse.streaming import consumers
 from fieldhouse.streaming.sinks import publish_envelopes, read_kafka_topic, read_message_files, start_epoch_sink
 
@@ -261,7 +262,7 @@ def land_raw_payloads(spark: SparkSession, root: str, year: int = 2026, league:
     The archive is ``raw_root``, by default a new folder under the work root. An object landed there before is replaced.
     """
     archive = raw_root or fresh_dir(spark, "raw-zone")
-    latest = feeds.land_raw_payloads(decode_feed_envelopes(spark, root), year, league).checkpoint()
+    latest = stored(feeds.land_raw_payloads(decode_feed_envelopes(spark, root), year, league), "raw-zone")
     raw_zone.write_objects(latest, archive, snapshot_id())
     return latest
 
@@ -276,6 +277,11 @@ def game_event_summary(spark: SparkSession, root: str) -> DataFrame:
     return feeds.game_event_summary(feeds.game_events(Tables(spark, root).feed_messages))
 
 
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Times when a provider feed stayed silent longer than its collection timetable allows."""
+    return feeds.feed_outages(Tables(spark, root).feed_messages)
+
+
 def approx_daily_injured_players(spark: SparkSession, root: str) -> DataFrame:
     """Per report date: injury entries of known players and an HLL estimate of distinct players."""
     return feeds.approx_daily_injured_players(sleeper_injury_entries(spark, root))
@@ -327,7 +333,7 @@ def ingest_landed_players(spark: SparkSession, root: str, as_of: dt.datetime = D
     """
     archive = raw_root or fresh_dir(spark, "raw-zone")
     land_raw_payloads(spark, root, year, league, archive)
-    lines = players.archived_lines(raw_zone.read_objects(spark, archive), as_of).checkpoint()
+    lines = stored(players.archived_lines(raw_zone.read_objects(spark, archive), as_of), "raw-zone")
     load = _load(spark, root, as_of, warehouse_root)
     unified = daily.unify(load, lines, as_of)
     daily.load_players(load, lines, as_of)
@@ -393,6 +399,13 @@ def upsert_injuries(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT
     return _merged(load, load.merge("injuries", lambda table: warehouse.upsert_injuries(table, reports, as_of)))
 
 
+def close_recovered_injuries(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                             warehouse_root: str | None = None) -> DataFrame:
+    """The injuries table with a return date for every open report whose player has played since."""
+    t, load = Tables(spark, root), _load(spark, root, as_of, warehouse_root)
+    return _merged(load, load.merge("injuries", lambda table: analytics.close_recovered_injuries(table, t.player_stats, t.games, as_of)))
+
+
 def load_fantasy_leagues(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
     """The fantasy_leagues table after merging the league documents of the transactions topic."""
     load, documents = _load(spark, root, as_of, warehouse_root), league_documents(spark, root)
@@ -503,6 +516,20 @@ def points_allowed_by_position(spark: SparkSession, root: str) -> DataFrame:
     return analytics.points_allowed_by_position(t.player_stats, t.players, t.games, t.teams)
 
 
+def person_season_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per person and season, over all providers' records: games, points, projected points and injury days."""
+    t = Tables(spark, root)
+    linked = stored(people.link_player_records(t.players), "people")
+    return analytics.person_season_summary(linked, t.players, t.player_stats, t.projections, t.injuries, t.games)
+
+
+def reconcile_season_stats(spark: SparkSession, root: str) -> DataFrame:
+    """An independent provider's season totals beside the stored stats, with every difference named."""
+    t = Tables(spark, root)
+    provided = feeds.timed_season_stats(_decoded(spark, root, "pfr", "passing", "rushing", "receiving"))
+    return reconcile.reconcile_season_stats(provided, stored(people.link_player_records(t.players), "people"), t.players, t.player_stats)
+
+
 # --- daily batch ------------------------------------------------------------
 
 def daily_warehouse_load(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,

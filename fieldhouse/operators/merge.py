@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldhouse.operators.keys import assign_ids, max_id
-from fieldhouse.session import work_root
+from fieldhouse.sources.tables import stored
 
 
 @dataclass
@@ -66,10 +66,8 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
     """
     stamp = F.lit(as_of).cast("timestamp")
     names = [f.name for f in spec.schema.fields]
-    work_root(target.sparkSession)
-    # The input feeds several joins; a reliable checkpoint (in the shared checkpoint folder) computes it
-    # once, and a lost executor re-reads it instead of recomputing the input's whole lineage.
-    incoming = (incoming if spec.null_keys else incoming.where(_all_present(spec.keys))).checkpoint()
+    # The input feeds several joins; stored, it is computed once, and a lost executor re-reads it.
+    incoming = stored(incoming if spec.null_keys else incoming.where(_all_present(spec.keys)), "merge")
     start = max_id(target, spec.id_col)
     untouched = None
     if spec.scope:
@@ -89,9 +87,9 @@ def upsert(target: DataFrame, incoming: DataFrame, spec: Upsert, as_of: dt.datet
             updated.append(F.col(f.name))
     kept = joined.select(*updated)
 
-    # Finding the new keys reads the target's key columns only; numbering them afterwards starts from a checkpoint, so
-    # the result reads the target once, or twice with a scope, which spares the untouched rows a shuffle.
-    fresh = _join(incoming, target.select(*spec.keys), spec.keys, "left_anti").checkpoint()
+    # Finding the new keys reads the target's key columns only; they are numbered from a stored table, so the
+    # result reads the target once, or twice with a scope, which spares the untouched rows a shuffle.
+    fresh = stored(_join(incoming, target.select(*spec.keys), spec.keys, "left_anti"), "merge")
     numbered = assign_ids(fresh, spec.keys, spec.id_col, start)
     inserted = numbered.select(*[
         (stamp if f.name in ("created_at", "updated_at")

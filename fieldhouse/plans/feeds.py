@@ -13,7 +13,7 @@ redeliver identical copies, which count once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldhouse import schemas
@@ -201,14 +201,23 @@ def _stat_value(v: Column) -> Column:
     return F.when(F.schema_of_variant(v).rlike(NUMBER_TYPE), F.try_variant_get(v, "$", "double"))
 
 
+SEASON_STAT_COLUMNS = ["kafka_partition", "kafka_offset", "idx", "player_name", "team", "season", "stat_type", "stat_name",
+                       "stat_value"]
+
+
 def pfr_season_stats(decoded: DataFrame) -> DataFrame:
     """Season passing, rushing and receiving tables in long form: one row per player record and stat."""
+    return timed_season_stats(decoded).select(*SEASON_STAT_COLUMNS)
+
+
+def timed_season_stats(decoded: DataFrame) -> DataFrame:
+    """``pfr_season_stats`` with the time of each row's message."""
     tables = _of_kind(decoded, "pfr", ["passing", "rushing", "receiving"]).where(is_array(F.col("data")))
-    elems = tables.select("kafka_partition", "kafka_offset", F.col("type").alias("_type"),
+    elems = tables.select("kafka_partition", "kafka_offset", "message_ts", F.col("type").alias("_type"),
                           F.posexplode(F.try_variant_get(_variant(F.col("data")), "$", "array<variant>"))
                           .alias("idx", "e"))
     rows = elems.select("*", F.explode(_stat_entries(F.col("e"))).alias("stat_name", "_v"))
-    return rows.select("kafka_partition", "kafka_offset", F.col("idx").cast("int").alias("idx"),
+    return rows.select("kafka_partition", "kafka_offset", "message_ts", F.col("idx").cast("int").alias("idx"),
                        _member(F.col("e"), "$.player_name").alias("player_name"),
                        _member(F.col("e"), "$.team").alias("team"),
                        F.get_json_object(F.to_json(F.col("e")), "$.season").try_cast("int").alias("season"),
@@ -405,3 +414,28 @@ def game_event_summary(events: DataFrame) -> DataFrame:
         F.sum("_n").alias("events"),
         F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("events_by_type"),
         F.min("_first").alias("first_event_ts"), F.max("_last").alias("last_event_ts"))
+
+
+# Hours between the collections of each feed that runs on a timetable.
+TIMETABLE = {("sleeper", "injuries"): 1} | {kind: 24 for kind in [
+    ("espn", "players"), ("nfl", "player_stats"), ("sleeper", "players"), ("sleeper", "league"), ("pfr", "passing"),
+    ("pfr", "rushing"), ("pfr", "receiving"), ("pfr", "gamelog")]}
+
+
+def feed_outages(messages: DataFrame) -> DataFrame:
+    """Times when a feed stayed silent for two of its intervals or more, with the number of collections ``missed``.
+
+    The last silence of a feed, still open, is measured up to the newest message of any. Times are first reduced to the
+    first and last of each interval, so comparing neighbours takes one row per hour or day, not one per message.
+    """
+    newest = messages.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
+    decoded = decode_envelopes(messages, dedupe=False).select("source", "type", F.unix_micros("message_ts").alias("at"))
+    hours = kind_lookup({kind: str(hours) for kind, hours in TIMETABLE.items()}, F.col("source"), F.col("type"))
+    slots = (decoded.withColumn("interval", hours.cast("long") * 3_600_000_000).where("interval is not null and at is not null")
+             .groupBy("source", "type", "interval", F.floor(F.col("at") / F.col("interval")).alias("slot"))
+             .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    following = F.lead("first").over(Window.partitionBy("source", "type").orderBy("slot"))
+    gap = F.coalesce("next", F.lit(newest)) - F.col("last")
+    return (slots.withColumn("next", following).where(gap >= 2 * F.col("interval"))
+            .select("source", "type", F.timestamp_micros("last").alias("silent_from"), F.timestamp_micros("next").alias("silent_until"),
+                    (F.floor(gap / F.col("interval")) - 1).alias("missed")))

@@ -117,4 +117,5 @@ def compact(spark: SparkSession, warehouse: str, name: str, partition_col: str,
     snapshots stay on storage until an operator's retention job removes them.
     """
     current = read_current(spark, warehouse, name, partition_col)
-    return write_snapshot(current.repartition(partition_col), warehouse, name, snap, [partition_col])
+    spread = next(c for c in current.columns if c != partition_col)  # so that no task holds a whole partition
+    return write_snapshot(current.repartition(partition_col, spread), warehouse, name, snap, [partition_col])

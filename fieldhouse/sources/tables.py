@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fieldhouse import schemas
+from fieldhouse.session import fresh_dir
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table in the shared work folder.
+
+    What follows starts from files that every executor can read. Unlike a checkpoint, this computes ``df`` once.
+    """
+    path = fresh_dir(df.sparkSession, f"stored/{purpose}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _declared(name: str) -> T.StructType | None:
     if name in schemas.WAREHOUSE:
         return schemas.WAREHOUSE[name]

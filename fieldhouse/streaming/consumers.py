@@ -86,8 +86,8 @@ def upsert_injury_state(batch_outcome: DataFrame, state_root: str, snap: str) ->
     else:
         merged = batch_outcome
     rows = merged.withColumn(STATE_PARTITION, month)
-    # The state holds one row per injured player and day, so each touched month is written as one file.
-    return write_snapshot(rows.repartition(STATE_PARTITION), state_root, STATE_TABLE, snap, [STATE_PARTITION],
+    # A month's rows are dealt out by player, so no task holds a whole month; Spark joins small parts again.
+    return write_snapshot(rows.repartition(STATE_PARTITION, "player_id"), state_root, STATE_TABLE, snap, [STATE_PARTITION],
                           months)
 
 

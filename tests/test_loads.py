@@ -99,4 +99,4 @@ def test_a_merge_reads_its_target_once(spark, sf001, name):
     merged = (warehouse.upsert_players(t.players, t.raw_zone_lines, AS_OF) if name == "players"
               else warehouse.upsert_games(t.games, warehouse.resolve_game_teams(t.unified_games, t.teams), AS_OF))
     physical = plan_text(merged).split("== Physical Plan ==")[1]
-    assert physical.count("FileScan parquet") == 1
+    assert sum("FileScan parquet" in line and f"/{name}.parquet" in line for line in physical.splitlines()) == 1
