@@ -28,14 +28,19 @@ def payload_size(text: Column) -> Column:
     return F.coalesce(F.json_array_length(text), F.size(F.json_object_keys(text)), F.lit(0))
 
 
+# Text in which a member named data may hold a string; the second part stands for escaped letters of its name.
+MAYBE_TEXT_DATA = r'"data"\s*:\s*"|\\u00(61|64|74)'
+
+
 def payload_text(value: Column, data: Column) -> Column:
     """``data``, the member of that name in the JSON object ``value``, as JSON text.
 
-    JSON readers return a text member without its quotes; here it gets them back.
+    JSON readers return a text member without its quotes; here it gets them back. Only messages that may have such a
+    member are parsed for it.
     """
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.data", "variant"))
     quoted = F.regexp_extract(F.to_json(F.struct(data.alias("v"))), r'(?s)^\{"v":(.*)\}$', 1)
-    return F.when(kind == "STRING", quoted).otherwise(data)
+    return F.when(value.rlike(MAYBE_TEXT_DATA) & (kind == "STRING"), quoted).otherwise(data)
 
 
 def iso_timestamp(text: Column) -> Column:

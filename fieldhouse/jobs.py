@@ -202,7 +202,7 @@ def _decoded(spark: SparkSession, root: str, source: str, *types: str) -> DataFr
 def feed_message_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Messages the consumers must not load and injury entries of unknown players, with reasons."""
     t = Tables(spark, root)
-    entries = feeds.resolved_injury_entries(feeds.decode_envelopes(t.feed_messages), t.players)
+    entries = feeds.resolved_injury_entries(_decoded(spark, root, "sleeper", "injuries"), t.players)
     return (feeds.message_rejects(t.feed_messages)
             .unionByName(feeds.unknown_player_rejects(t.feed_messages, entries)))
 

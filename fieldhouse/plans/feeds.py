@@ -355,8 +355,9 @@ def _judged(messages: DataFrame) -> DataFrame:
     rows = distinct_messages(messages)
     env = F.from_json(F.col("value"), "source string, type string, data string")
     source, type_ = F.col("_env.source"), F.col("_env.type")
-    data = payload_text(F.col("value"), F.col("_env.data"))
-    empty = F.coalesce(data.rlike(r"^\s*(null|\[\s*\]|\{\s*\})\s*$"), F.lit(True))
+    data, nothing = F.col("_env.data"), r"^\s*(null|\[\s*\]|\{\s*\})\s*$"
+    # Text such as "[]" looks empty without its quotes, so what looks empty is looked at again.
+    empty = F.coalesce(data.rlike(nothing) & payload_text(F.col("value"), data).rlike(nothing), F.lit(True))
     payload_topic = F.col("topic").isin("player-stats", "player-injuries")
     known_stats = kind_lookup(STATS_ROUTES, source, type_).isNotNull()
     known_injury = (source == "sleeper") & (type_ == "injuries")
@@ -393,7 +394,7 @@ def unknown_player_rejects(messages: DataFrame, entries: DataFrame) -> DataFrame
     """Injury entries whose provider id resolves to no warehouse player, with the raw message."""
     unknown = entries.where(F.col("player_id").isNull()).select("topic", "kafka_partition", "kafka_offset",
                                                                 "source_id")
-    raw = distinct_messages(messages, CONSUMED_TOPICS).select(
+    raw = distinct_messages(messages, ["player-injuries"]).select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts", "value")
     return (unknown.join(raw, MESSAGE_KEY)
             .select("topic", "kafka_partition", "kafka_offset", "kafka_ts", F.lit("unknown_player").alias("reason"),

@@ -130,3 +130,16 @@ def test_kinds_are_filtered_before_copies_are_removed(spark, sf001):
     lines = plan_text(jobs.espn_player_pages(spark, sf001)).split("== Physical Plan ==")[1].splitlines()
     shuffle = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("Filter" in line and "espn" in line for line in lines[shuffle:])
+
+
+def test_text_that_looks_like_an_empty_payload_is_not_empty(spark):
+    import datetime as dt
+
+    from fieldhouse import schemas
+    from fieldhouse.plans import feeds
+
+    # Payloads made up for the test: an empty array, its text, the same under an escaped name, and nothing.
+    payloads = ['"data": []', '"data": "[]"', '"\\u0064ata": "{}"', '"x": 1']
+    rows = [("player-stats", 0, i, dt.datetime(2026, 1, 1), f'{{"source": "espn", "type": "players", {p}}}') for i, p in enumerate(payloads)]
+    rejects = feeds.message_rejects(spark.createDataFrame(rows, schemas.FEED_MESSAGES)).collect()
+    assert {r.kafka_offset: r.reason for r in rejects} == {0: "empty", 3: "empty"}
