@@ -30,7 +30,7 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Sentences that an earlier document has already, with their offsets and the document that keeps them."""
+    """Lines and sentences that an earlier document has already, with their offsets and the document that keeps them."""
     return unit_dedup.repeated_units(read_table(spark, root, "documents"))
 
 
