@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse import schemas
-from fieldhouse.plans import (analytics, daily, feeds, learned, people, players, reconcile, repair, reports, scoring,
-                              warehouse)
+from fieldhouse.plans import (analytics, daily, feeds, learned, people, players, ratings, reconcile, repair, reports,
+                              scoring, warehouse)
 from fieldhouse.plans.loads import WarehouseLoad
 from fieldhouse.session import fresh_dir
 from fieldhouse.sources import raw_zone
@@ -516,6 +516,12 @@ def points_allowed_by_position(spark: SparkSession, root: str) -> DataFrame:
     return analytics.points_allowed_by_position(t.player_stats, t.players, t.games, t.teams)
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and team: the mean scoring margin, and a rating that also counts how strong the opponents were."""
+    t = Tables(spark, root)
+    return ratings.team_ratings(t.games, t.teams)
+
+
 def person_season_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per person and season, over all providers' records: games, points, projected points and injury days."""
     t = Tables(spark, root)
