@@ -98,6 +98,35 @@ def star_components(buckets: DataFrame, key: list[str], alike: str, confirm: Cal
     return connected_components(_as_links(roots).union(written(confirm(written(pairs, "stars")), "stars")))
 
 
+def rare_item_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``nodes`` (``node``, ``root``) with different roots, among them all whose sets are similar enough.
+
+    ``sets`` has the distinct ``items`` of each ``node``. Sets are ordered from their rarest item to the most frequent one.
+    What comes before the first item that two sets share is in one of them only, so that item stands near the start of both,
+    the nearer in the smaller set. Nodes of the root that most sets with an item have are never tried against each other, so
+    a large component costs no more than its size for each node outside it.
+    """
+    items = written(nodes.join(sets, "node").select("node", "root", F.size("items").alias("size"), F.explode("items").alias("item")), "rare-items")
+    # An item of one set only links nothing; it just moves the others back.
+    counts = items.groupBy("item").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = (items.join(counts, "item").groupBy("node", "root", "size")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "item"))).alias("shared")))
+    early = written(ordered.select("node", "root", "size", (F.col("size") - F.size("shared")).alias("alone"), F.posexplode("shared"))
+                    .select("node", "root", "size", F.col("col.item").alias("item"), (F.col("size") - F.col("alone") - F.col("pos")).alias("left"))
+                    .where(f"100 * left >= {percent} * size"), "rare-items")
+    main = (early.groupBy("item", "root").agg(F.count("*").alias("n")).groupBy("item")
+            .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1").select("item", "main"))
+    early = written(early.join(main, "item").withColumn("main", F.col("root") == F.col("main")), "rare-items")
+    small = early.where(f"{100 + percent} * left >= {2 * percent} * size")
+
+    def pairs(small: DataFrame, large: DataFrame) -> DataFrame:
+        return (small.alias("s").join(large.alias("l"), "item")
+                .where("s.root <> l.root and (s.size < l.size or s.size = l.size and s.node < l.node)")
+                .where(f"{100 + percent} * least(s.left, l.left) >= {percent} * (s.size + l.size)")
+                .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")))
+    return pairs(small.where("not main"), early).union(pairs(small.where("main"), early.where("not main"))).distinct()
+
+
 def _rooted(buckets: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
         return buckets.withColumn("root", F.col("node"))

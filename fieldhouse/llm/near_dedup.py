@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldhouse.llm.common import star_components, written
+from fieldhouse.llm.common import rare_item_pairs, star_components, written
 
 BANDS, ROWS = 32, 4  # a pair of similarity 0.8 misses all bands once in 20 million times
 BINS = BANDS * ROWS
@@ -134,26 +134,4 @@ def _link(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     similar = 100 * both >= percent * (F.size("sa") + F.size("sb") - both)
     return star_components(buckets, ["band", "key"], f"100 * least(size, c.size) >= {percent} * greatest(size, c.size)",
                            lambda pairs: pairs.join(left, "a").join(right, "b").where(similar).select("a", "b"),
-                           settle=lambda nodes: rare_shingle_pairs(nodes, sets, percent))
-
-
-def rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of ``nodes`` (``node``, ``root``) with different roots, among them all that are similar enough.
-
-    Each set is ordered from its rarest shingle to its most frequent one. What comes before the first shingle that two sets
-    share is in one of them only, so that shingle stands near the start of both, the nearer in the smaller set.
-    """
-    shingles = written(nodes.join(sets, F.expr("node = doc_id")).select(
-        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "near-dedup")
-    # A shingle of one set only links nothing; it just moves the others back.
-    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    ordered = (shingles.join(counts, "shingle").groupBy("node", "root", "size")
-               .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared")))
-    early = written(ordered.select("node", "root", "size", (F.col("size") - F.size("shared")).alias("alone"), F.posexplode("shared"))
-                    .select("node", "root", "size", F.col("col.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("pos")).alias("left"))
-                    .where(f"100 * left >= {percent} * size"), "near-dedup")
-    small = early.where(f"{100 + percent} * left >= {2 * percent} * size")
-    return (small.alias("s").join(early.alias("l"), "shingle")
-            .where("s.root <> l.root and (s.size < l.size or s.size = l.size and s.node < l.node)")
-            .where(f"{100 + percent} * least(s.left, l.left) >= {percent} * (s.size + l.size)")
-            .select(F.least("s.node", "l.node").alias("a"), F.greatest("s.node", "l.node").alias("b")).distinct())
+                           settle=lambda nodes: rare_item_pairs(nodes, sets.toDF("node", "items"), percent))
