@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldhouse import schemas
-from fieldhouse.plans import (analytics, daily, feeds, learned, people, players, ratings, reconcile, repair, reports,
+from fieldhouse.plans import (analytics, daily, dashboard, feeds, learned, people, players, ratings, reconcile, repair, reports,
                               scoring, warehouse)
 from fieldhouse.plans.loads import WarehouseLoad
 from fieldhouse.session import fresh_dir
@@ -181,6 +181,16 @@ def injuries_by_team(spark: SparkSession, root: str) -> DataFrame:
     return reports.injuries_by_team(t.injuries, t.players, t.teams)
 
 
+def refresh_dashboard(spark: SparkSession, root: str, season: int = 2026, warehouse_root: str | None = None) -> DataFrame:
+    """Store every report's rows for every filter choice as tables ``dashboard_<report>``; returns the rows held per choice.
+
+    Each run writes new snapshots, which replace those of the run before for readers.
+    """
+    t, load = Tables(spark, root), _load(spark, root, DEFAULT_AS_OF, warehouse_root)
+    answers = dashboard.dashboard_reports(t.player_stats, t.players, t.teams, t.projections, t.injuries, season)
+    return dashboard.choice_counts({name: load.report("dashboard", f"dashboard_{name}", rows) for name, rows in answers.items()})
+
+
 def team_weekly_points(spark: SparkSession, root: str) -> DataFrame:
     """Per team, season and week: summed points of its skill players and how many scored."""
     t = Tables(spark, root)

@@ -196,13 +196,13 @@ def consensus(columns: list[str]) -> Column:
     return F.when(present > 0, total / present)
 
 
-def projection_comparison(next_week: DataFrame, sources: list[str] | None = None) -> DataFrame:
-    """One column per source with its mean projected points, plus their consensus ``avg_projection``."""
+def projection_comparison(next_week: DataFrame, sources: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
+    """One column per source with its mean projected points, plus their consensus ``avg_projection``, for each value of ``by``."""
     sources = sources or DEFAULT_SOURCES
     kept = next_week.where(F.col("player_name").isNotNull() & F.col("position").isNotNull()
                          & F.col("team").isNotNull() & F.col("projected_points").isNotNull()
                          & F.col("source").isin(*sources))
-    pivoted = kept.groupBy(*GROUP_KEYS).pivot("source", sources).agg(F.avg("projected_points"))
+    pivoted = kept.groupBy(*(by or []), *GROUP_KEYS).pivot("source", sources).agg(F.avg("projected_points"))
     return pivoted.withColumn("avg_projection", consensus(sources))
 
 
