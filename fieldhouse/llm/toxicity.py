@@ -1,6 +1,7 @@
 """Toxicity by a weighted lexicon, matched in one pass per text with an Aho-Corasick automaton.
 
-Texts and lexicon are folded first, so that look-alike letters and digits standing for letters don't hide a term.
+Texts and lexicon are folded first, so that look-alike letters, styled or accented ones, digits standing for letters and
+invisible characters don't hide a term.
 Terms match from the start of a word. The weights of a text's terms are summed, leaving out those inside an exception
 phrase, and set against the text's length. Terms, weights and the final scale are learned from labelled documents.
 """
@@ -8,6 +9,7 @@ phrase, and set against the text's length. Terms, weights and the final scale ar
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Cyrillic and Greek letters that look like Latin ones, with the letters that they stand for.
-LOOKALIKES = ("аеорсухіѕјкмтнвԁԛԝαεικνορτυχ", "aeopcyxisjkmthbdqwaeikvoptux")
+#: Cyrillic, Greek, Armenian, small-capital and barred letters that look like Latin ones, with the letters that they stand for.
+LOOKALIKES = ("аеорсухіѕјкмтнвԁԛԝһӏүґѵ" "αβεικνορτυχωηγ" "օսոհց" "ᴀʙᴄᴅᴇɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢ" "ıɑɡøđłħŧ",
+              "aeopcyxisjkmthbdqwhiyrv" "abeikvoptuxwny" "ounhg" "abcdeghijkimnoprstuvwyz" "iagodiht")
 #: Digits and signs used in place of letters. i and l share one letter, as 1 stands for both.
 SUBSTITUTES = ("0134578@$!|l", "oieastbasiii")
 #: Harmless phrases that begin with words often used as insults.
@@ -33,12 +36,26 @@ SEEDS = ("bastard", "clown", "coward", "creep", "disgusting", "dumb", "filth", "
          "worthless")
 SEED_EVIDENCE = 16.0
 
-_FOLD = {i: " " for i in range(128) if not chr(i).isalnum()} | str.maketrans(*LOOKALIKES) | str.maketrans(*SUBSTITUTES)
+
+
+class _Folding(dict):
+    """A table for ``str.translate`` that learns characters as they come: accents and invisible signs go, other signs are spaces."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        self[code] = char if char.isalnum() else "" if unicodedata.category(char) in ("Mn", "Me", "Cf") else " "
+        return self[code]
+
+
+_FOLD = _Folding(str.maketrans(*LOOKALIKES) | str.maketrans(*SUBSTITUTES))
 
 
 def fold(text: str | None) -> str:
-    """Lower-case, undo look-alikes and substitutes, make everything else between words a space."""
-    return f" {(text or '').lower().translate(_FOLD)} "
+    """Lower-case, undo styled letters, look-alikes and substitutes, make everything else between words a space."""
+    text = text or ""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)  # full-width and other styled letters become plain, accents stand alone
+    return f" {text.lower().translate(_FOLD)} "
 
 
 _SEEDS = {fold(word).strip()[:TERM_LENGTHS[-1]] for word in SEEDS}
@@ -91,8 +108,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> L
     """Learn from documents whose ``labels`` row (``doc_id``, ``toxic``) says whether they are toxic.
 
     About ``sample`` labelled documents are used, drawn by a hash of their ids. Word beginnings that set toxic from
-    other documents apart are candidates; the strongest is taken and the documents that it explains are set aside,
-    until none is strong enough. Words that merely occur beside a term, as in copies of one document, thus stay out.
+    other documents apart are candidates. Known insults among them are taken first, each judged by all its documents. Then the
+    strongest is taken and the documents that it explains are set aside, until none is strong enough. Words that merely occur beside a term, as in copies of one document, thus stay out.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, sample / max(1, labels.count()))
@@ -153,17 +170,24 @@ def _choose(seen: list[tuple[int, list[str]]], toxic: int, clean: int) -> dict[s
             counts[term][label] += 1
     first = {term: tuple(n) for term, n in counts.items()}
     left, weights = set(range(len(seen))), {}
+
+    def take(term: str) -> None:
+        no, yes = first[term]
+        weights[term] = math.log((yes + 0.5) / (toxic + 1)) - math.log((no + 0.5) / (clean + 1))
+        for i in left.intersection(holders[term]):
+            for other in seen[i][1]:
+                if other in counts:
+                    counts[other][seen[i][0]] -= 1
+        left.difference_update(holders[term])
+        del counts[term]
+
+    for term in sorted(_SEEDS & counts.keys()):
+        take(term)
     while counts:
         best = max(counts, key=lambda t: (_evidence(t, counts[t][1], counts[t][0], toxic, clean), len(t), t))
         if _evidence(best, counts[best][1], counts[best][0], toxic, clean) < EVIDENCE:
             break
-        no, yes = first[best]
-        weights[best] = math.log((yes + 0.5) / (toxic + 1)) - math.log((no + 0.5) / (clean + 1))
-        for i in left.intersection(holders[best]):
-            for term in seen[i][1]:
-                counts[term][seen[i][0]] -= 1
-        left.difference_update(holders[best])
-        del counts[best]
+        take(best)
     return weights
 
 
