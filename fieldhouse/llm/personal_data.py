@@ -1,9 +1,9 @@
 """Personal data in texts, and the words that would give it away.
 
-Patterns find emails, IP addresses, card and phone numbers: the protected entities. Words near them are then judged by
-what they disclose. Over the whole corpus, the pointwise mutual information of a word and an entity, as a share of the
-entity's own information, is 1 for a word that occurs only beside that entity and near 0 for one that occurs anywhere.
-Words above the first threshold are to be generalised, above the second to be removed.
+Patterns find emails, IP addresses, card and phone numbers: the protected entities. All words of the texts that hold them
+are then judged by what they disclose. Over the whole corpus, the pointwise mutual information of a word and an entity, as a
+share of the entity's own information, is 1 for a word that occurs only in texts with that entity and near 0 for one that
+occurs anywhere. Words above the first threshold are to be generalised, above the second to be removed, wherever they stand.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fieldhouse.llm.common import written
 
 GENERALISE, REMOVE = 0.75, 0.95
-CONTEXT = 60  # characters looked at on either side of an entity
+CONTEXT = 60  # characters on either side of an entity that tell whether two texts use it independently
 #: The kinds in the order in which spans that start together are listed, with their patterns. Possessive quantifiers and
 #: the tests of what stands before a match only spare the search from trying positions that can't succeed.
 PATTERNS = {
@@ -24,7 +24,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "generalise", "remove")
-WORD = r"\p{L}{4,}+"
+WORD = r"\p{L}++"
 _BLOCK = 256
 
 
@@ -89,45 +89,77 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Returns ``doc_id`` and two arrays of ``start, rank, end, kind`` in that order: ``base`` for the patterns' matches and
     ``spans`` for these and the words to generalise or remove. Offsets count code points, ends are exclusive. Null
     texts count as empty; repeated rows each get their own row, and add nothing to the evidence against a word, which
-    needs two different surroundings; other columns are ignored.
+    needs texts with different surroundings of the entity; other columns are ignored.
     """
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     for kind, pattern in PATTERNS.items():
         found = locate(found, "text", pattern, kind)
     tagged = [_valid_spans(kind) for kind in PATTERNS]
-    found = written(found.select("doc_id", F.monotonically_increasing_id().alias("row"), F.array_sort(F.concat(*tagged))
-                                 .alias("entities")), "personal-data")
-    telling = (telling_words(docs, found).groupBy("row").agg(F.collect_set(F.struct("start", "rank", "end", "kind")).alias("words")))
+    found = found.select("doc_id", text_key().alias("key"), F.array_sort(F.concat(*tagged)).alias("entities"), "text")
+    found = written(found.select("doc_id", "key", "entities", F.when(F.size("entities") > 0, distinct_words()).alias("words")),
+                    "personal-data")
+    telling = word_places(docs, telling_words(docs, found))
     base = F.transform("entities", lambda e: F.struct(*[e[name].alias(name) for name in ("start", "rank", "end", "kind")]))
-    return (found.join(telling, "row", "left").select("doc_id", base.alias("base"), "words")
-            .select("doc_id", "base", F.when(F.col("words").isNull(), F.col("base"))
-                    .otherwise(F.array_sort(F.concat("base", "words"))).alias("spans")))
+    # Letters within an entity go with it.
+    apart = F.filter("places", lambda w: ~F.exists("base", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+    return (found.join(telling, "key", "left").select("doc_id", base.alias("base"), "places")
+            .select("doc_id", "base", F.when(F.col("places").isNull(), F.col("base"))
+                    .otherwise(F.array_sort(F.concat("base", apart))).alias("spans")))
+
+
+def text_key() -> Column:
+    """Equal for equal texts only."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def distinct_words() -> Column:
+    """The different words of a text in lower case, without those in its emails, the only entities with letters."""
+    text = F.when(F.contains("text", F.lit("@")), F.regexp_replace("text", PATTERNS["email"], " ")).otherwise(F.col("text"))
+    return F.array_remove(F.array_distinct(F.split(F.lower(text), r"\P{L}++")), "")
 
 
 def telling_words(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Occurrences of words (``row, start, end, rank, kind``) that disclose the entity they stand beside."""
-    beside = found.select("row", F.explode("entities").alias("e"))
-    sides = beside.select("row", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"), F.xxhash64("e.before", "e.after")
-                          .alias("surroundings"), F.explode(F.array(
-                              F.struct((F.col("e.start") - F.length("e.before")).alias("at"), F.col("e.before").alias("side")),
-                              F.struct(F.col("e.end").alias("at"), F.col("e.after").alias("side")))).alias("s"))
-    sides = locate(sides.select("row", "entity", "surroundings", "s.at", "s.side"), "side", rf"(?<!\p{{L}}){WORD}(?!\p{{L}})", "words")
-    near = written(sides.select("row", "entity", "surroundings", "at", F.explode("words").alias("w")).select(
-        "row", "entity", "surroundings", F.lower("w.value").alias("word"), (F.col("at") + F.col("w.start")).alias("start"),
-        (F.col("at") + F.col("w.end")).alias("end")), "personal-data")
-    together = (near.groupBy("entity", "word", "surroundings").agg(F.count_distinct("row").alias("n"))
-                .groupBy("entity", "word").agg(F.sum("n").alias("both"), F.count("*").alias("ways")).where("ways > 1"))
-    alone = near.groupBy("entity", "row").count().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
-    everywhere = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
-    total = found.count()
-    information = F.log(F.lit(float(max(total, 2))) / F.col("with_entity"))
-    share = 1 - F.log(F.greatest(F.lit(1.0), F.col("with_word") / F.col("both"))) / information
-    risky = (together.join(alone, "entity").join(everywhere, "word").where(information > 0)
-             .select("entity", "word", share.alias("disclosed")).where(F.col("disclosed") >= GENERALISE))
-    kind = F.when(F.col("disclosed") >= REMOVE, "remove").otherwise("generalise")
-    rank = F.when(F.col("disclosed") >= REMOVE, KINDS.index("remove")).otherwise(KINDS.index("generalise"))
-    return near.join(written(risky, "personal-data"), ["entity", "word"]).select("row", "start", rank.alias("rank"), "end", kind.alias("kind"))
+    """Words that disclose an entity (``word``, ``disclosed``: the largest share over all entities).
+
+    ``found`` has the ``entities`` and ``words`` of each text. A word can't disclose an entity if it stands in more texts
+    than the threshold allows for one that is in all texts with the entity. That bound spares most pairs of a word and an
+    entity, and loses none that count.
+    """
+    total = float(max(found.count(), 2))
+    held = found.where(F.size("entities") > 0).groupBy("key").agg(F.count("*").alias("copies"), F.first("entities").alias("entities"))
+    held = (held.select("key", "copies", F.explode("entities").alias("e"))
+            .groupBy("key", "copies", F.concat_ws(":", "e.kind", F.lower("e.value")).alias("entity"))
+            .agg(F.min(F.xxhash64("e.before", "e.after")).alias("surroundings")))
+    most = F.pow("with_entity", F.lit(GENERALISE)) * total ** (1 - GENERALISE) + 1e-6
+    entities = (held.groupBy("entity", "surroundings").agg(F.sum("copies").alias("n")).groupBy("entity")
+                .agg(F.sum("n").alias("with_entity"), F.count("*").alias("ways")).where((F.col("ways") > 1) & (F.col("with_entity") < total))
+                .select("entity", "with_entity", most.alias("most")))
+    held = written(held.join(written(entities, "personal-data"), "entity"), "personal-data")
+    bounds = held.groupBy("key").agg(F.max("most").alias("most"))
+    everywhere = docs.select(F.explode(distinct_words()).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+    everywhere = everywhere.where(F.col("with_word").between(2, held.agg(F.max("most")).first()[0] or 0))
+    words = found.where(F.size("entities") > 0).select("key", "words").join(bounds, "key").dropDuplicates(["key"])
+    words = (words.select("key", "most", F.explode("words").alias("word")).join(written(everywhere, "personal-data"), "word")
+             .where("with_word <= most").select("key", "word", "with_word"))
+    together = (written(words, "personal-data").join(held, "key").where("with_word <= most")
+                .groupBy("entity", "with_entity", "word", "with_word", "surroundings").agg(F.sum("copies").alias("n"))
+                .groupBy("entity", "with_entity", "word", "with_word").agg(F.sum("n").alias("both"), F.count("*").alias("ways"))
+                .where("ways > 1"))
+    disclosed = 1 - F.log(F.greatest(F.lit(1.0), F.col("with_word") / F.col("both"))) / F.log(total / F.col("with_entity"))
+    return together.groupBy("word").agg(F.max(disclosed).alias("disclosed")).where(F.col("disclosed") >= GENERALISE)
+
+
+def word_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
+    """Where the ``telling`` words stand: ``places`` of each text that holds one, by its ``key``."""
+    telling = written(telling, "personal-data")
+    holders = (docs.select(text_key().alias("key"), F.explode(distinct_words()).alias("word")).join(telling, "word")
+               .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosed"))).alias("telling")))
+    texts = docs.select(text_key().alias("key"), "text").join(written(holders, "personal-data"), "key").dropDuplicates(["key"])
+    remove = lambda w: F.col("telling")[F.lower(w["value"])] >= REMOVE
+    places = F.transform(F.filter("found", lambda w: F.map_contains_key("telling", F.lower(w["value"]))), lambda w: F.struct(
+        w["start"].alias("start"), F.when(remove(w), KINDS.index("remove")).otherwise(KINDS.index("generalise")).alias("rank"),
+        w["end"].alias("end"), F.when(remove(w), "remove").otherwise("generalise").alias("kind")))
+    return locate(texts, "text", WORD, "found").select("key", places.alias("places"))
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
