@@ -24,7 +24,6 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "generalise", "remove")
-WORD = r"\p{L}++"
 _BLOCK = 256
 
 
@@ -40,7 +39,7 @@ def running_sum(values: Column) -> Column:
     return F.when(F.size(values) > 0, joined[0]).otherwise(F.lit([]).cast("array<bigint>"))
 
 
-def locate(df: DataFrame, text: str, pattern: str, out: str) -> DataFrame:
+def locate(df: DataFrame, text: str, pattern: str | Column, out: str) -> DataFrame:
     """Add array ``out`` of ``start, end, value, before, after`` for every match of ``pattern`` in column ``text``."""
     df = df.withColumn("_found", F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
     some = F.size("_found") > 0
@@ -156,10 +155,12 @@ def word_places(docs: DataFrame, telling: DataFrame) -> DataFrame:
                .groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosed"))).alias("telling")))
     texts = docs.select(text_key().alias("key"), "text").join(written(holders, "personal-data"), "key").dropDuplicates(["key"])
     remove = lambda w: F.col("telling")[F.lower(w["value"])] >= REMOVE
-    places = F.transform(F.filter("found", lambda w: F.map_contains_key("telling", F.lower(w["value"]))), lambda w: F.struct(
+    places = F.transform("found", lambda w: F.struct(
         w["start"].alias("start"), F.when(remove(w), KINDS.index("remove")).otherwise(KINDS.index("generalise")).alias("rank"),
         w["end"].alias("end"), F.when(remove(w), "remove").otherwise("generalise").alias("kind")))
-    return locate(texts, "text", WORD, "found").select("key", places.alias("places"))
+    # Each text is searched for its own telling words only.
+    texts = texts.withColumn("wanted", F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("telling"), "|"), F.lit(r")(?!\p{L})")))
+    return locate(texts, "text", F.col("wanted"), "found").select("key", places.alias("places"))
 
 
 def sanitise(docs: DataFrame, spans: DataFrame) -> DataFrame:
